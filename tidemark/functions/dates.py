@@ -68,4 +68,4 @@ def two_digit_date(text: Column) -> Column:
     yy = F.regexp_extract(text, pattern, 3)
     year = F.when(yy.cast("int") >= 70, F.lit(1900)).otherwise(F.lit(2000)) + yy.cast("int")
     iso = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), mm, dd)
-    return F.when(text.rlike(pattern), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))

@@ -36,3 +36,28 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column],
 def round_half_away(value: Column, places: int = 2) -> Column:
     """Round a decimal half away from zero and return it as double."""
     return F.round(value, places).cast("double")
+
+
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Number all rows from 1 in ``order`` without moving them to one task.
+
+    The rows are range-partitioned and sorted, tagged with an id that holds
+    the partition number in its upper bits, and checkpointed so that ids and
+    partitions stay fixed. Per-partition counts (one number per partition)
+    give each partition's offset.
+    """
+    tagged = (df.orderBy(*order)
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    part = F.shiftright(F.col("_mid"), 33)
+    counts = sorted(tagged.groupBy(part.alias("p")).count().collect())
+    offset, offsets = 0, []
+    for row in counts:
+        offsets.append((row["p"], offset))
+        offset += row["count"]
+    spark = df.sparkSession
+    offset_df = F.broadcast(spark.createDataFrame(offsets, "p long, offset long"))
+    local = F.col("_mid") - F.shiftleft(F.col("p"), 33)
+    return (tagged.withColumn("p", part).join(offset_df, "p")
+                  .withColumn(rank_col, (F.col("offset") + local + 1).cast("int"))
+                  .drop("_mid", "p", "offset"))
