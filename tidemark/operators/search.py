@@ -19,31 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import terms
-from .common import global_rank, top_k_per_group
-
-
-def term_counts(text: Column) -> Column:
-    """``array<struct<term, term_count>>`` of a text, computed per row."""
-    ts = terms(text)
-    return F.transform(
-        F.array_distinct(ts),
-        lambda t: F.struct(t.alias("term"),
-                           F.size(F.filter(ts, lambda x: x == t)).alias("term_count")))
-
-
-def vector_norm(counts: Column) -> Column:
-    """Euclidean length of a term-count array."""
-    sq = F.aggregate(counts, F.lit(0).cast("bigint"),
-                     lambda acc, s: acc + s["term_count"].cast("bigint") * s["term_count"])
-    return F.sqrt(sq.cast("double"))
+from .common import top_k_per_group
 
 
 def term_vectors(rows: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:
-    """One row per (row, term) with ``term_count`` and the row's ``norm``."""
-    with_tc = rows.select(*key_cols, term_counts(F.col(text_col)).alias("tc"))
-    return (with_tc.select(*key_cols, vector_norm(F.col("tc")).alias("norm"),
-                           F.explode("tc").alias("t"))
-                   .select(*key_cols, "t.term", "t.term_count", "norm"))
+    """One row per (row, term) with ``term_count`` and the row's ``norm``.
+
+    Terms are exploded, counted per (row, term) and the norm is a window sum
+    over the row. Repartitioning on the row key first makes the count and
+    the window share one shuffle; everything stays in generated code.
+    """
+    exploded = (rows.select(*key_cols, F.explode(terms(F.col(text_col))).alias("term"))
+                    .repartition(*key_cols))
+    counted = exploded.groupBy(*key_cols, "term").agg(
+        F.count(F.lit(1)).cast("int").alias("term_count"))
+    sq = F.col("term_count").cast("bigint") * F.col("term_count")
+    norm = F.sqrt(F.sum(sq).over(Window.partitionBy(*key_cols)).cast("double"))
+    return counted.withColumn("norm", norm)
 
 
 def chunk_order(prefix: str = "") -> list[Column]:
@@ -62,29 +54,27 @@ def help_order() -> list[Column]:
             F.col("document_title").asc_nulls_first()]
 
 
-def index_rows(source: DataFrame, text_col: str, order: list[Column]) -> DataFrame:
-    """Distinct source rows with a consecutive ``row_id`` in ``order`` and
-    the ``norm`` of their term-count vector."""
-    rows = global_rank(source.distinct(), order, rank_col="row_id")
-    return rows.withColumn("norm", vector_norm(term_counts(F.col(text_col))))
+def index_rows(source: DataFrame, order: list[Column]) -> DataFrame:
+    """Distinct source rows with a ``row_id`` increasing in ``order``.
+
+    After the global sort, ``monotonically_increasing_id`` grows with the
+    sort order (partition number in the high bits), so ties broken by
+    ``row_id`` follow ``order``. Ids are fixed once the rows are written.
+    """
+    return source.distinct().orderBy(*order).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def postings(rows: DataFrame, text_col: str, attributes: list[str]) -> DataFrame:
     """(term, row_id, term_count, norm, attributes...) for indexed rows."""
-    return (rows.select("row_id", "norm", *attributes,
-                        F.explode(term_counts(F.col(text_col))).alias("t"))
-                .select(F.col("t.term").alias("term"), "row_id",
-                        F.col("t.term_count").alias("term_count"), "norm", *attributes))
+    tv = term_vectors(rows, ["row_id", *attributes], text_col)
+    return tv.select("term", "row_id", "term_count", "norm", *attributes)
 
 
 def query_vectors(requests: DataFrame, query_col: str = "query") -> DataFrame:
     """(request_id, term, qcount, qnorm) for requests with at least one term."""
-    tc = requests.select("request_id", term_counts(F.col(query_col)).alias("tc"))
-    return (tc.where(F.size("tc") > 0)
-              .select("request_id", vector_norm(F.col("tc")).alias("qnorm"),
-                      F.explode("tc").alias("t"))
-              .select("request_id", F.col("t.term").alias("term"),
-                      F.col("t.term_count").alias("qcount"), "qnorm"))
+    tv = term_vectors(requests, ["request_id"], query_col)
+    return tv.select("request_id", "term", F.col("term_count").alias("qcount"),
+                     F.col("norm").alias("qnorm"))
 
 
 def date_filter(date: Column, date_from: Column, date_to: Column) -> Column:
@@ -126,59 +116,84 @@ _BLOCK_HIT_SCHEMA = T.StructType([
 ])
 
 
+def _top_k(cand: np.ndarray, score: np.ndarray, row_ids: np.ndarray, k: int):
+    """The k best candidates by (score desc, row_id asc), in any order."""
+    if cand.size <= k:
+        return cand, score
+    part = np.argpartition(-score, k - 1)[:k]
+    kth = score[part].min()
+    above = score > kth
+    tied = np.flatnonzero(score == kth)
+    need = k - int(above.sum())
+    tied = tied[np.argsort(row_ids[cand[tied]], kind="stable")[:need]]
+    keep = np.concatenate([np.flatnonzero(above), tied])
+    return cand[keep], score[keep]
+
+
 def _score_block(key, rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
     """Exact cosine top-k of every query in a group against one block of
     index rows. ``rows``: term, row_id, term_count, norm, dt (days or NULL).
     ``queries``: request_id, term, qcount, qnorm, k, lo, hi (days or NULL)."""
+    empty = pd.DataFrame({"request_id": np.array([], dtype=np.int64),
+                          "row_id": np.array([], dtype=np.int64),
+                          "score": np.array([], dtype=float)})
     if rows.empty or queries.empty:
-        return pd.DataFrame({"request_id": [], "row_id": [], "score": []})
+        return empty
     row_ids, local = np.unique(rows["row_id"].to_numpy(), return_inverse=True)
     n = len(row_ids)
     norm = np.zeros(n)
     norm[local] = rows["norm"].to_numpy(dtype=float)
     dt = np.full(n, np.nan)
     dt[local] = rows["dt"].to_numpy(dtype=float)
-    by_term = {}
     counts = rows["term_count"].to_numpy(dtype=np.int64)
-    order = np.argsort(rows["term"].to_numpy(), kind="stable")
-    term_sorted = rows["term"].to_numpy()[order]
+    terms_arr = rows["term"].to_numpy()
+    order = np.argsort(terms_arr, kind="stable")
+    term_sorted = terms_arr[order]
     starts = np.flatnonzero(np.r_[True, term_sorted[1:] != term_sorted[:-1]])
     ends = np.r_[starts[1:], len(order)]
-    for s, e in zip(starts, ends):
-        sel = order[s:e]
-        by_term[term_sorted[s]] = (local[sel], counts[sel])
+    # A row appears once per term, so each posting list has unique indices.
+    by_term = {term_sorted[s]: (local[order[s:e]], counts[order[s:e]])
+               for s, e in zip(starts, ends)}
+    q = queries.sort_values("request_id", kind="stable")
+    q_rid = q["request_id"].to_numpy()
+    q_term = q["term"].to_numpy()
+    q_cnt = q["qcount"].to_numpy(dtype=np.int64)
+    q_norm = q["qnorm"].to_numpy(dtype=float)
+    q_k = q["k"].to_numpy()
+    q_lo = q["lo"].to_numpy(dtype=float)
+    q_hi = q["hi"].to_numpy(dtype=float)
+    q_starts = np.flatnonzero(np.r_[True, q_rid[1:] != q_rid[:-1]])
+    q_ends = np.r_[q_starts[1:], len(q_rid)]
+    dot = np.zeros(n, dtype=np.int64)
     out_req, out_row, out_score = [], [], []
-    for rid, q in queries.groupby("request_id", sort=False):
-        k = int(q["k"].iat[0])
+    for s, e in zip(q_starts, q_ends):
+        k = int(q_k[s])
         if k <= 0:
             continue
-        dot = np.zeros(n, dtype=np.int64)
+        dot[:] = 0
         touched = False
-        for term, qc in zip(q["term"].to_numpy(), q["qcount"].to_numpy()):
+        for term, qc in zip(q_term[s:e], q_cnt[s:e]):
             hit = by_term.get(term)
             if hit is not None:
-                np.add.at(dot, hit[0], hit[1] * int(qc))
+                dot[hit[0]] += hit[1] * qc
                 touched = True
         if not touched:
             continue
         mask = dot > 0
-        lo, hi = q["lo"].iat[0], q["hi"].iat[0]
-        if not pd.isna(lo):
-            mask &= dt >= lo
-        if not pd.isna(hi):
-            mask &= dt <= hi
+        if not np.isnan(q_lo[s]):
+            mask &= dt >= q_lo[s]
+        if not np.isnan(q_hi[s]):
+            mask &= dt <= q_hi[s]
         cand = np.flatnonzero(mask)
         if cand.size == 0:
             continue
-        score = dot[cand] / (float(q["qnorm"].iat[0]) * norm[cand])
-        if cand.size > k:
-            keep = np.lexsort((row_ids[cand], -score))[:k]
-            cand, score = cand[keep], score[keep]
-        out_req.append(np.full(cand.size, rid, dtype=np.int64))
+        score = dot[cand] / (q_norm[s] * norm[cand])
+        cand, score = _top_k(cand, score, row_ids, k)
+        out_req.append(np.full(cand.size, q_rid[s], dtype=np.int64))
         out_row.append(row_ids[cand])
         out_score.append(score)
     if not out_req:
-        return pd.DataFrame({"request_id": [], "row_id": [], "score": []})
+        return empty
     return pd.DataFrame({"request_id": np.concatenate(out_req),
                          "row_id": np.concatenate(out_row).astype(np.int64),
                          "score": np.concatenate(out_score)})
@@ -201,10 +216,12 @@ def search_batch(post: DataFrame, requests: DataFrame, date_col: str | None = No
     scoring is a dense accumulation per block instead of a join that emits
     one row per (request, row, term).
     """
-    n_rows = post.agg(F.max("row_id")).first()[0] or 0
+    n_rows = post.select("row_id").distinct().count()
     n_req = requests.count()
-    blocks = max(1, -(-(n_rows + 1) // rows_per_block))
-    groups = max(1, -(-n_req // queries_per_group))
+    blocks = max(1, -(-n_rows // rows_per_block))
+    # At least two tasks per core, more when the request table is large.
+    cores = post.sparkSession.sparkContext.defaultParallelism
+    groups = max(2 * cores // blocks, -(-n_req // queries_per_group), 1)
     def to_days(c: Column) -> Column:
         return F.datediff(c, F.lit("1970-01-01"))
     has_dates = "date_from" in requests.columns
@@ -219,7 +236,7 @@ def search_batch(post: DataFrame, requests: DataFrame, date_col: str | None = No
     qv_rep = qv.withColumn("blk", F.explode(_ids(blocks)))
     dt = to_days(F.col(date_col)) if date_col else F.lit(None).cast("int")
     rows = (post.select("term", "row_id", "term_count", "norm", dt.alias("dt"),
-                        (F.col("row_id") % blocks).alias("blk"))
+                        F.pmod(F.xxhash64("row_id"), F.lit(blocks)).alias("blk"))
                 .withColumn("grp", F.explode(_ids(groups))))
     hits = (rows.groupBy("blk", "grp")
                 .cogroup(qv_rep.groupBy("blk", "grp"))
