@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 # Largest row count a side may have to be broadcast by ``broadcast_if_small``.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -46,6 +48,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     partitions stay fixed. Per-partition counts (one number per partition)
     give each partition's offset.
     """
+    checkpoint_root(df.sparkSession)
     tagged = (df.orderBy(*order)
                 .withColumn("_mid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
@@ -61,3 +64,30 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     return (tagged.withColumn("p", part).join(offset_df, "p")
                   .withColumn(rank_col, (F.col("offset") + local + 1).cast("int"))
                   .drop("_mid", "p", "offset"))
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add the largest ``value_col`` over all rows with a smaller
+    ``order_col`` (NULL for the first row), without a single-task window.
+
+    Rows are range-partitioned on ``order_col``; each partition computes a
+    running max locally and the maxima of earlier partitions (one value per
+    partition) are joined back as a broadcast prefix.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = (df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+                .withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
+    w_local = (Window.partitionBy("_part").orderBy(order_col)
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    part_max = ranged.groupBy("_part").agg(F.max(value_col).alias("_pmax"))
+    w_prev = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = F.broadcast(part_max.withColumn("_prev", F.max("_pmax").over(w_prev))
+                                 .select("_part", "_prev"))
+    local = F.max(value_col).over(w_local)
+    return (ranged.join(prefix, "_part")
+                  .withColumn(out_col, F.greatest(local, F.col("_prev")))
+                  .drop("_part", "_prev"))
