@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +24,12 @@ from .words import SPACED, Words, find_words, mix, text_groups, window_hashes
 
 WINDOW = 13
 #: Words of the phrases under which windows are filed.
-PHRASE = 5
+PHRASE = 4
 #: Stands for a null id, which comes after all others.
 NO_ID = (1 << 63) - 1
 
-RUNS_SCHEMA = "key long, doc long, start int, n int, tags binary, source long, source_start int"
+RUNS_SCHEMA = "key long, doc long, start int, tags binary, n int, source long, source_start int"
+_RUNS = ["key", "doc", "start", "tags", "n", "source", "source_start"]
 SPANS_SCHEMA = "doc long, start int, n int, source long, source_start int"
 
 
@@ -87,21 +89,16 @@ def find_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
             source = np.empty(len(order), np.int64)
             source[order] = order[np.searchsorted(group, group)]
             known = doc > doc[source]
-            settled = _compact(doc[known], start[known], n[known], doc[source][known], start[source][known])
+            settled = _compact(doc[known], start[known], n[known], doc[source][known], start[source][known]).combine_chunks()
             spread = mix(np.arange(len(settled), dtype=np.uint64) ^ mix(settled["doc"].to_numpy().astype(np.uint64)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(spread.view(np.int64)), settled["doc"].combine_chunks(), settled["start"].combine_chunks(), settled["n"].combine_chunks(),
-                 pa.nulls(len(settled), pa.binary()), settled["source"].combine_chunks(), settled["source_start"].combine_chunks()], _RUNS)
+            settled = settled.append_column("key", pa.array(spread.view(np.int64))).append_column("tags", pa.nulls(len(settled), pa.binary()))
+            yield from settled.select(_RUNS).to_batches()
             tags = (windows >> np.uint64(32)).astype("<u4")[np.repeat(~known, n)]
-            first, n, keys, doc, start = (x[~known] for x in (first, n, keys, doc, start))
+            n, keys, doc, start = (x[~known] for x in (n, keys, doc, start))
             ends = np.concatenate([[0], np.cumsum(n * 4)]).astype(np.int32)
             packed = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(tags.tobytes())])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), packed,
-                 pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.int32())], _RUNS)
-
-
-_RUNS = ["key", "doc", "start", "n", "tags", "source", "source_start"]
+            nothing = [pa.nulls(len(n), kind) for kind in (pa.int32(), pa.int64(), pa.int32())]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)), packed, *nothing], _RUNS)
 
 
 def match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,11 +109,11 @@ def match_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         settled = batch.filter(batch["tags"].is_null())
         if len(settled):
-            yield settled.select(_RUNS[1:4] + _RUNS[5:])
+            yield settled.select(["doc", "start", "n", "source", "source_start"])
         batch = batch.filter(batch["tags"].is_valid())
         if not len(batch):
             continue
-        n = batch["n"].to_numpy()
+        n = pc.binary_length(batch["tags"]).to_numpy() // 4
         step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         new = (np.repeat(batch["key"].to_numpy().view(np.uint64), n), np.frombuffer(b"".join(batch["tags"].to_pylist()), "<u4"),
                np.repeat(batch["doc"].to_numpy(), n), np.repeat(batch["start"].to_numpy(), n) + step)
