@@ -206,7 +206,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
         dealt = dealt.withColumn("owner", F.when(F.col("task") < 0, F.col("family"))).distinct()
     else:
         dealt = dealt.withColumn("owner", F.lit(None).cast("long"))
-    gathered = dealt.join(texts, "doc").groupBy("task", "part", "owner")
+    # The families grow with the corpus, so they are never broadcast.
+    gathered = dealt.hint("merge").join(texts, "doc").groupBy("task", "part", "owner")
     links = gathered.applyInArrow(confirm_links(similarity, shingle), "a long, b long")
     if split:
         links = connected_components(links).toDF("a", "b")
