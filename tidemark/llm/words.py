@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in groups of at most this many bytes; a longer text is a group of its own.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 _BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
