@@ -31,7 +31,7 @@ from .words import SPACED, count_words
 
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_500
 #: So many groups of one level of the tree meet in one group of the next.
 FAN_IN = 1_000
 
