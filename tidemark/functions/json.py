@@ -9,8 +9,16 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text to a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text to a VARIANT; NULL when the text is not valid JSON.
+
+    The text must be one value: it has to stay the only item of an array and
+    the only field of an object. An object that repeats a key is ambiguous and
+    not valid here.
+    """
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.size(F.try_variant_get(item, "$", "array<variant>")) == 1
+    return F.when(alone & field.isNotNull(), F.try_parse_json(text))
 
 
 def json_type(v: Column, path: str | None = None) -> Column:

@@ -1,4 +1,4 @@
-"""Small helpers shared by operators: size-checked broadcast and ranking."""
+"""Small helpers shared by operators: rounding and ranking."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
-# Largest row count a side may have to be broadcast by ``broadcast_if_small``.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side's size.
-
-    Counting runs one small job. Beyond the bound the DataFrame is returned
-    unhinted and the join falls back to a shuffle join picked by AQE.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column],
                     k: Column | int, rank_col: str = "rank") -> DataFrame:
     """Keep the best ``k`` rows per group with a ``rank`` from 1.

@@ -103,7 +103,7 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("u", F.transform("v", lambda x: x / F.col("norm")))
 
 
-def kmeans_cells(vectors: DataFrame, k: int = 16, seed: int = 7, max_iter: int = 500) -> tuple[DataFrame, list]:
+def kmeans_cells(vectors: DataFrame, k: int = 16, seed: int = 7) -> tuple[DataFrame, list]:
     """k-means on unit vectors with Spark ML, run to a fixed point.
 
     Returns (vec_id, cluster) and the centres. A tolerance of 0 makes the
@@ -111,8 +111,13 @@ def kmeans_cells(vectors: DataFrame, k: int = 16, seed: int = 7, max_iter: int =
     nearest centre and each centre is its members' mean.
     """
     units = unit_vectors(vectors).withColumn("features", array_to_vector("u"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                   predictionCol="cluster").fit(units)
+    steps = 500
+    while True:  # a run that used up its steps starts over with more
+        model = KMeans(k=k, seed=seed, maxIter=steps, tol=0.0, featuresCol="features",
+                       predictionCol="cluster").fit(units)
+        if model.summary.numIter < steps:
+            break
+        steps *= 4
     assigned = model.transform(units).select("vec_id", F.col("cluster").cast("int").alias("cluster"))
     return assigned, [c.tolist() for c in model.clusterCenters()]
 

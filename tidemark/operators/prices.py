@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, month_start, period_predicate
 from ..functions.text import strip_ws
-from .common import broadcast_if_small, round_half_away
+from .common import round_half_away
 
 PRICE_COLUMNS = ["date", "ticker", "open_price", "high_price", "low_price",
                  "close_price", "volume", "dividends", "stock_splits", "loaded_at"]
@@ -113,7 +113,7 @@ def monthly_ohlcv(clean: DataFrame) -> DataFrame:
                       F.min("low_price").alias("low_price"),
                       F.max(close_pick).alias("c"),
                       F.sum("volume").alias("volume"),
-                      F.sum("dividends").alias("dividends"),
+                      F.sum("dividends").cast("decimal(18,4)").alias("dividends"),
                       F.count(F.lit(1)).alias("trading_days"))
                  .select("ticker", "month", F.col("o.open_price").alias("open_price"),
                          "high_price", "low_price",
@@ -199,7 +199,7 @@ def price_gaps(clean: DataFrame) -> DataFrame:
     enclose a gap; the missing positions are generated and mapped back to
     dates by an equi-join, so no ticker-by-calendar product is built.
     """
-    cal = broadcast_if_small(_indexed_calendar(clean))
+    cal = (_indexed_calendar(clean))
     days = clean.select("ticker", "date").join(cal, "date")
     w = Window.partitionBy("ticker").orderBy("day_index")
     gaps = (days.withColumn("next_index", F.lead("day_index").over(w))

@@ -226,7 +226,7 @@ def search_batch(post: DataFrame, requests: DataFrame, date_col: str | None = No
         return F.datediff(c, F.lit("1970-01-01"))
     has_dates = "date_from" in requests.columns
     req = requests.select(
-        "request_id", "query", F.col("k").cast("int").alias("k"),
+        "request_id", "query", F.col("k").cast("bigint").alias("k"),
         (to_days(F.col("date_from")) if has_dates else F.lit(None).cast("int")).alias("lo"),
         (to_days(F.col("date_to")) if has_dates else F.lit(None).cast("int")).alias("hi"))
     qv = (query_vectors(req).join(req.select("request_id", "k", "lo", "hi"), "request_id")

@@ -106,29 +106,19 @@ def top_search_queries(requests: DataFrame, n: int = 10) -> DataFrame:
     return top.select("month", "rank", "query", "requests")
 
 
-def approx_distinct_queries_per_day(requests: DataFrame, rsd: float = 0.01,
-                                    exact_below: int = 2_000) -> DataFrame:
+def approx_distinct_queries_per_day(requests: DataFrame, log_size: int = 14) -> DataFrame:
     """Exact requests and approximate distinct queries and users per day.
 
-    HyperLogLog sketches merge map-side, so a busy day never gathers its
-    raw queries in one task. On small days a single hash collision is a
-    large relative error, so days whose estimate is below ``exact_below``
-    are counted exactly in a second, equally distributed pass.
+    Theta sketches merge map-side, so a busy day never gathers its raw queries
+    in one task. A sketch counts exactly up to ``2 ** log_size`` values; beyond
+    that its standard error is ``2 ** (-log_size / 2)``, 0.8% by default.
     """
-    q = search_queries(requests).withColumn("day", utc_date("requested_at"))
-    approx = (q.groupBy("day")
-               .agg(F.count(F.lit(1)).alias("requests"),
-                    F.approx_count_distinct("query", rsd).alias("aq"),
-                    F.approx_count_distinct("user_name", rsd).alias("au")))
-    small_days = F.broadcast(approx.where((F.col("aq") < exact_below) | (F.col("au") < exact_below))
-                                   .select("day"))
-    exact = (q.join(small_days, "day")
-              .groupBy("day")
-              .agg(F.countDistinct("query").alias("eq"), F.countDistinct("user_name").alias("eu")))
-    return (approx.join(exact, "day", "left")
-                  .select("day", "requests",
-                          F.coalesce("eq", "aq").alias("distinct_queries"),
-                          F.coalesce("eu", "au").alias("distinct_users")))
+    def distinct(name: str) -> Column:
+        sketch = F.theta_sketch_agg(name, F.lit(log_size))
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+    return (search_queries(requests).groupBy(utc_date("requested_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("requests"), distinct("query").alias("distinct_queries"),
+                 distinct("user_name").alias("distinct_users")))
 
 
 def price_requests(requests: DataFrame) -> DataFrame:

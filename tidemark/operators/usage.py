@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, utc_date
 from ..functions.text import strip_ws
-from .common import broadcast_if_small, global_rank, top_k_per_group
+from .common import global_rank, top_k_per_group
 
 CREDITS = "decimal(18,9)"
 USAGE_COLUMNS = ["usage_id", "user_name", "service_name", "warehouse", "request_id",
@@ -106,12 +106,12 @@ def top_users_by_month(clean: DataFrame, n: int = 5) -> DataFrame:
     named = clean.where(F.col("user_name").isNotNull()).withColumn(
         "month", month_start(utc_date("used_at")))
     per_user = named.groupBy("month", "user_name").agg(F.sum("credits").alias("credits"))
-    month_total = broadcast_if_small(
+    month_total = (
         named.groupBy("month").agg(F.sum("credits").alias("total")))
     top = top_k_per_group(per_user, ["month"], [F.col("credits").desc(), F.col("user_name")], n)
     return (top.join(month_total, "month")
                .select("month", "rank", "user_name", F.col("credits").cast(CREDITS).alias("credits"),
-                       (F.col("credits") / F.col("total")).cast("double").alias("share")))
+                       (F.col("credits").cast("double") / F.col("total").cast("double")).alias("share")))
 
 
 def credits_by_tool(clean: DataFrame, requests: DataFrame) -> DataFrame:

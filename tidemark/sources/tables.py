@@ -3,6 +3,7 @@ tables in a namespace, append rows and take independent snapshots."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -16,19 +17,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet rows at ``path``, or None where nothing has been written.
+    Any other failure to read is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of one table as a stream.
 
-    Files named ``<name>.parquet`` directly in ``tables_dir`` and any file
-    inside a ``<name>.parquet/`` folder are picked up as they land.
+    ``<name>.parquet`` may be one file or a folder, whose files are picked up
+    as they land.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     base = tables_dir.rstrip("/")
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{base}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)  # a stream's path must be a folder
 
 
 def create_table(spark: SparkSession, namespace: str, name: str,
