@@ -281,3 +281,17 @@ def latest_close_on_or_before(requests: DataFrame, clean: DataFrame) -> DataFram
     keyed = (requests.join(bounds, "ticker", "left")
                      .withColumn("day", F.least(F.col("as_of"), F.col("last_date"))))
     return keyed.join(day_map, ["ticker", "day"], "left").drop("day", "last_date")
+
+
+def split_adjusted(clean: DataFrame) -> DataFrame:
+    """Prices, volumes and dividends restated in today's shares: divided (and
+    volumes multiplied) by the product of all later split ratios."""
+    later = Window.partitionBy("ticker").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    ratio = F.when(F.col("stock_splits") > 0, F.col("stock_splits").cast("double")).otherwise(1.0)
+    factor = F.coalesce(F.product("ratio").over(later), F.lit(1.0))
+    rows = clean.withColumn("ratio", ratio).withColumn("split_factor", factor)
+
+    def per_share(name: str) -> Column:
+        return (F.col(name).cast("double") / F.col("split_factor")).alias(name)
+    return rows.select("ticker", "date", "split_factor", *map(per_share, ("open_price", "high_price", "low_price", "close_price")),
+                       (F.col("volume") * F.col("split_factor")).alias("volume"), per_share("dividends"))

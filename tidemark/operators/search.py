@@ -91,7 +91,9 @@ def search_one(post: DataFrame, query: str, k: int,
     and a top-k without a full sort."""
     spark = post.sparkSession
     qv = query_vectors(spark.createDataFrame([(0, query)], "request_id long, query string"))
-    hits = post.join(F.broadcast(qv), "term")
+    # The terms reach the scan as a filter, and postings lie in term order.
+    terms = [row["term"] for row in qv.select("term").collect()]
+    hits = post.where(F.col("term").isin(terms)).join(F.broadcast(qv), "term")
     if date_col is not None and (date_from or date_to):
         hits = hits.where(date_filter(F.col(date_col),
                                       F.lit(date_from).cast("date"), F.lit(date_to).cast("date")))

@@ -6,7 +6,7 @@ once. Sums of credits are exact decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, utc_date
@@ -126,3 +126,24 @@ def credits_by_tool(clean: DataFrame, requests: DataFrame) -> DataFrame:
                             F.sum("credits").cast(CREDITS).alias("credits"))
                        .withColumn("avg_credits",
                                    (F.col("credits") / F.col("requests")).cast("double")))
+
+
+def agent_sessions(requests: DataFrame, clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each named user's calls grouped into sessions, with their cost.
+
+    ``requests`` needs request_id, requested_at, user_name and valid. A call
+    more than ``gap_minutes`` after the user's previous one starts a session.
+    """
+    in_order = Window.partitionBy("user_name").orderBy("requested_at", "request_id")
+    micros = F.unix_micros("requested_at")
+    pause = micros - F.lag(micros).over(in_order)
+    starts = F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)).cast("int")
+    spent = clean.groupBy("request_id").agg(F.sum("credits").alias("credits"))
+    named = requests.where(F.col("user_name").isNotNull()).withColumn("starts", starts)
+    return (named.withColumn("session", F.sum("starts").over(in_order))
+                 .join(spent, "request_id", "left")
+                 .groupBy("user_name", "session")
+                 .agg(F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end"),
+                      F.count(F.lit(1)).alias("calls"), F.count_if(~F.col("valid")).alias("invalid"),
+                      F.coalesce(F.sum("credits"), F.lit(0)).cast(CREDITS).alias("credits"))
+                 .drop("session"))

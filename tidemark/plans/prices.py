@@ -118,6 +118,11 @@ def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.ticker_days(load_clean_prices(spark, tables_dir))
 
 
+def split_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history restated in today's shares."""
+    return P.split_adjusted(load_clean_prices(spark, tables_dir))
+
+
 def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.price_gaps(load_clean_prices(spark, tables_dir))
 
@@ -297,3 +302,12 @@ SELECT b.document_name, b.document_date, b.ticker, s0.date AS base_date, s0.clos
 FROM b JOIN s s0 ON s0.ticker = b.ticker AND s0.n = b.n
 LEFT JOIN s s5 ON s5.ticker = b.ticker AND s5.n = b.n + 5
 """
+
+SPLIT_ADJUSTED_PRICES_SQL = f"""
+WITH clean AS ({CLEAN_PRICES_SQL}),
+factors AS (
+  SELECT *, coalesce(product(CASE WHEN stock_splits > 0 THEN stock_splits::DOUBLE ELSE 1 END) OVER (
+    PARTITION BY ticker ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS f FROM clean)
+SELECT ticker, date, f, open_price::DOUBLE / f, high_price::DOUBLE / f, low_price::DOUBLE / f,
+       close_price::DOUBLE / f, volume * f, dividends::DOUBLE / f FROM factors
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import usage as U
+from ..operators.tools import parsed_requests
 from ..session import fresh_dir
 from ..sources.tables import read_table
+from .tools import PARSE_TOOL_REQUESTS_SQL
 
 
 def load_clean_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,6 +51,12 @@ def top_users_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.top_users_by_month(load_clean_usage(spark, tables_dir))
 
 
+def agent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's agent calls in sessions parted by pauses of over half an hour."""
+    requests = parsed_requests(read_table(spark, tables_dir, "tool_requests"))
+    return U.agent_sessions(requests, load_clean_usage(spark, tables_dir))
+
+
 def credits_by_tool(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.credits_by_tool(load_clean_usage(spark, tables_dir),
                              read_table(spark, tables_dir, "tool_requests"))
@@ -124,3 +132,18 @@ SELECT CASE WHEN t.tool IS NULL OR trim(t.tool) = '' THEN 'unknown' ELSE lower(t
 FROM u JOIN tool_requests t ON t.request_id = u.request_id
 GROUP BY 1, 2
 """
+
+AGENT_SESSIONS_SQL = f"""
+WITH clean AS ({CLEAN_USAGE_SQL}), checked AS ({PARSE_TOOL_REQUESTS_SQL}),
+calls AS (
+  SELECT request_id, user_name, requested_at, valid,
+         coalesce(requested_at - lag(requested_at) OVER w > INTERVAL 30 MINUTE, true)::INT AS starts
+  FROM tool_requests JOIN checked USING (request_id) WHERE user_name IS NOT NULL
+  WINDOW w AS (PARTITION BY user_name ORDER BY requested_at, request_id)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_name ORDER BY requested_at, request_id) AS session FROM calls),
+spent AS (SELECT request_id, sum(credits) AS credits FROM clean GROUP BY request_id)
+SELECT user_name, min(requested_at), max(requested_at), count(*), count(*) FILTER (NOT valid),
+       coalesce(sum(credits), 0)::DECIMAL(18,9)
+FROM numbered LEFT JOIN spent USING (request_id) GROUP BY user_name, session
+"""
