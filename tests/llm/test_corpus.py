@@ -92,6 +92,25 @@ def test_large_families_are_compared_in_parts(documents, monkeypatch):
     assert sorted(map(tuple, near_dedup.near_duplicates(documents).collect())) == want
 
 
+@pytest.mark.parametrize("splits", [True, False])
+def test_pairs_in_large_families_always_meet(spark, monkeypatch, splits):
+    """Made-up pages of one template, each with one near copy and many pages
+    that resemble it too little, in a family that can be split or cannot."""
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    texts = []
+    for i in range(120):
+        own = words("template", 60) + words(f"page{i}x", 30)
+        texts += [own, [*own[:-1], "changed"]]
+    order = random.Random(3).sample(range(240), 240)
+    pages = spark.createDataFrame([(order[i], " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(near_dedup, "TASK_SHINGLES", 1000)
+    monkeypatch.setattr(near_dedup, "LIKELY", 15)
+    if not splits:
+        monkeypatch.setattr(near_dedup, "split_families", lambda members, *_: members.select("doc", "family"))
+    found = {row["doc_id"]: row["component_id"] for row in near_dedup.near_duplicates(pages).collect()}
+    assert found == {order[i]: min(order[i], order[i ^ 1]) for i in range(240)}
+
+
 @pytest.mark.parametrize("block_bytes", [1, 1 << 20])
 def test_benchmark_passages(spark, documents, rows, block_bytes):
     passage = rows[3][1].split()

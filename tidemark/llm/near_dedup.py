@@ -8,15 +8,19 @@ neighbours that share at least `DEPTH` values. In crowded regions the sorting
 goes by more values, so that the neighbours are those with the longest common
 prefix. Neighbours whose signatures look alike form families. A family's texts
 are then brought together, and links are confirmed on the full shingle sets.
+
+A family too large for one task is split by the rare shingles that its members
+share. What is still too large is compared part by part with itself, except for
+members already known to be linked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -33,9 +37,9 @@ VALUES = ORDERS * DEPTH
 REACH = 128
 #: Signatures of so many equal values in 48 may belong to sets of similarity 0.8.
 LIKELY = 29
-#: Shingles that one task compares at once. Larger families are dealt out in several ways.
+#: Shingles that one task compares at once. Larger families are split.
 TASK_SHINGLES = 2_000_000
-DEALS = 3
+#: Members of a large family that each of its parts is compared with at first.
 HUBS = 16
 #: Stands for a null id, which comes after all others.
 NO_ID = (1 << 63) - 1
@@ -129,7 +133,8 @@ def link_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def confirm_links(similarity: float, shingle: int):
     """Within the families of a group, link each document to the smallest one
-    that confirmed links join it with."""
+    that confirmed links join it with. Documents of equal `known` are linked
+    already."""
     percent = round(similarity * 100)
 
     def confirm(group: pa.Table) -> pa.Table:
@@ -143,6 +148,9 @@ def confirm_links(similarity: float, shingle: int):
         _, shingles = np.unique(hashes, return_inverse=True)
         marked = np.zeros(len(hashes), bool)
         labels = np.arange(len(docs))
+        if "known" in group.column_names:
+            _, start, place = np.unique(group["known"].to_numpy(), return_index=True, return_inverse=True)
+            labels = start[place]
         ends = np.searchsorted(family, family, "right")
         for i in range(len(docs)):
             later = np.arange(i + 1, ends[i])
@@ -164,6 +172,72 @@ def confirm_links(similarity: float, shingle: int):
     return confirm
 
 
+def add_parts(families: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give the members of families their `n_shingles`, and the number of
+    `parts` that the family fills."""
+    sized = families.join(classes.select(F.col("member").alias("doc"), "n_shingles"), "doc")
+    totals = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).alias("parts"))
+    return saved(sized.join(totals, "family"), "families")
+
+
+def split_families(members: DataFrame, similarity: float, shingle: int) -> DataFrame:
+    """Split families, given as `doc, family, text`, into smaller ones without
+    parting sets that are alike.
+
+    In any order of all shingles, two sets of similarity s share one of the
+    first (1 - s) of their shingles. With the rarest first, few others share
+    them. Members joined by such shingles stay together; one without any
+    resembles no other and is left out.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, after, data, offsets in text_groups(batch["text"]):
+                hashes, first = shingle_sets(data, offsets, shingle)
+                sizes = np.diff(first)
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                # Texts that share an id are told apart by their sets.
+                sets = np.array([np.bitwise_xor.reduce(mix(hashes[a:b])) for a, b in zip(first[:-1], first[1:])], np.uint64).view(np.int64)
+                columns = [batch[name].slice(row, after - row).take(pa.array(text)) for name in ("doc", "family")]
+                columns += [pa.array(x) for x in (sets[text], sizes[text], hashes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "family", "set", "size", "shingle"])
+
+    rows = saved(members.select("doc", "family", "text").mapInArrow(scan, "doc long, family long, set long, size long, shingle long"), "shingles")
+    shared = rows.groupBy("family", "shingle").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
+    place = F.dense_rank().over(Window.partitionBy("doc", "set").orderBy(F.coalesce("n", F.lit(1)), "shingle"))
+    ranked = rows.join(shared, ["family", "shingle"], "left").withColumn("place", place)
+    rare = ranked.where(F.col("n").isNotNull() & (100 * (F.col("place") - 1) <= (100 - round(similarity * 100)) * F.col("size")))
+    return connected_components(rare.select(F.col("doc").alias("a"), F.col("first").alias("b")).distinct()).toDF("doc", "family")
+
+
+def link_large_families(large: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Confirmed links `a, b` within families that no task can hold.
+
+    Each part of a family is first compared with itself and some hubs, which
+    joins most of what belongs together. Then every member outside the largest
+    group of its family is compared with all others.
+    """
+    part = F.pmod(F.xxhash64("doc"), F.col("parts"))
+    hubs = large.groupBy("family", "parts", F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(HUBS))).agg(F.min("doc").alias("doc"))
+    everywhere = hubs.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = large.withColumn("part", part).select("doc", "family", "part").union(everywhere.select("doc", "family", "part")).distinct()
+    early = saved(confirm(dealt.withColumn("task", F.xxhash64("family", "part")).drop("part")), "links")
+
+    grouped = large.join(connected_components(early).toDF("doc", "known"), "doc", "left").withColumn("known", F.coalesce("known", "doc"))
+    sizes = grouped.groupBy("family", "known").agg(F.sum("n_shingles").alias("size"))
+    largest = sizes.groupBy("family").agg(F.max(F.struct("size", "known"))["known"].alias("largest"))
+    grouped = saved(grouped.join(largest, "family").withColumn("outside", F.col("known") != F.col("largest")), "groups")
+    sides = grouped.groupBy("family", "outside").agg(F.ceil(F.sum("n_shingles") * 2 / TASK_SHINGLES).alias("parts"))
+    members = grouped.drop("parts").join(sides, ["family", "outside"]).withColumn("part", part)
+
+    parts = sides.select("family", "outside", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    others = parts.where("outside").select("family", F.col("part").alias("other"))
+    pairs = parts.join(others, "family").where("NOT outside OR part <= other").withColumn("task", F.xxhash64("family", "outside", "part", "other"))
+    places = pairs.select("family", "outside", "part", "task").union(pairs.select("family", F.lit(True), "other", "task")).distinct()
+    late = confirm(members.join(places, ["family", "outside", "part"]).select("doc", "family", "known", "task"))
+    return early.union(late)
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingle: int = SHINGLE) -> DataFrame:
     """One row per document: `doc_id, n_shingles, component_id, kept`.
 
@@ -172,10 +246,6 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
     out for). `component_id` is the smallest id that links lead to, and `kept`
     marks the document that has it. Documents without words are linked with
     nothing. Null ids come last. Rows that share an id stay or go together.
-
-    A family of more than `TASK_SHINGLES` shingles is compared in parts, dealt
-    out `DEALS` times, each part together with `HUBS` members of the family.
-    Two of its texts that resemble only each other could be missed.
     """
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
     described = saved(describe(texts, shingle), "signatures")
@@ -188,29 +258,21 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
     near = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(link_neighbours, "a long, b long")
     families = connected_components(near).toDF("doc", "family")
 
-    sized = families.join(classes.select(F.col("member").alias("doc"), "n_shingles"), "doc")
-    totals = sized.groupBy("family").agg(F.sum("n_shingles").alias("total"))
-    parts = F.ceil(F.col("total") / TASK_SHINGLES)
-    sized = saved(sized.join(totals, "family").withColumn("parts", parts), "families")
-    tasks = F.lit(int((sized.agg(F.sum("n_shingles")).first()[0] or 0) * 2 // TASK_SHINGLES + 1))
-    dealt = sized.where("parts = 1").select("doc", "family", F.pmod(F.xxhash64("family"), tasks).alias("task"), F.lit(0).cast("long").alias("part"))
+    sized = add_parts(families, classes)
     large = sized.where("parts > 1")
-    split = not large.isEmpty()
-    if split:
-        hubs = large.groupBy("family", "parts", F.pmod(F.xxhash64("doc"), F.lit(HUBS))).agg(F.min("doc").alias("doc"))
-        deals = F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1)))
-        members = large.withColumn("deal", deals).withColumn("part", F.pmod(F.xxhash64("doc", "deal"), F.col("parts")))
-        everywhere = hubs.withColumn("deal", deals).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        for found in (members, everywhere):
-            dealt = dealt.union(found.select("doc", "family", (-1 - F.col("deal")).cast("long"), F.col("part").cast("long")))
-        dealt = dealt.withColumn("owner", F.when(F.col("task") < 0, F.col("family"))).distinct()
-    else:
-        dealt = dealt.withColumn("owner", F.lit(None).cast("long"))
-    # The families grow with the corpus, so they are never broadcast.
-    gathered = dealt.hint("merge").join(texts, "doc").groupBy("task", "part", "owner")
-    links = gathered.applyInArrow(confirm_links(similarity, shingle), "a long, b long")
-    if split:
-        links = connected_components(links).toDF("a", "b")
+    if not large.isEmpty():
+        smaller = split_families(large.select("doc", "family").distinct().hint("merge").join(texts, "doc"), similarity, shingle)
+        sized = add_parts(sized.where("parts = 1").select("doc", "family").distinct().union(smaller), classes)
+        large = sized.where("parts > 1")
+
+    def confirm(dealt: DataFrame) -> DataFrame:
+        # The families grow with the corpus, so they are never broadcast.
+        return dealt.hint("merge").join(texts, "doc").groupBy("task").applyInArrow(confirm_links(similarity, shingle), "a long, b long")
+
+    tasks = F.lit(int((sized.agg(F.sum("n_shingles")).first()[0] or 0) * 2 // TASK_SHINGLES + 1))
+    links = confirm(sized.where("parts = 1").select("doc", "family", F.pmod(F.xxhash64("family"), tasks).alias("task")))
+    if not large.isEmpty():
+        links = connected_components(links.union(link_large_families(large, confirm))).toDF("a", "b")
 
     of_class = classes.join(links, classes["member"] == links["a"], "left").select(*sets, F.coalesce("b", "member").alias("component"))
     found = described.join(of_class, sets, "left").withColumn("component", F.coalesce("component", "doc"))
