@@ -92,6 +92,13 @@ def test_large_families_are_compared_in_parts(documents, monkeypatch):
     assert sorted(map(tuple, near_dedup.near_duplicates(documents).collect())) == want
 
 
+def test_equal_sets_have_equal_checksums():
+    sets = np.random.default_rng(0).integers(0, 1 << 63, (500, 40)).astype(np.uint64)
+    sets[::2] = sets[0]
+    sums = near_dedup.set_sums(sets.ravel(), np.arange(0, 20_001, 40), 1)
+    assert len(set(sums[::2])) == 1 and len(set(sums)) == 251
+
+
 @pytest.mark.parametrize("splits", [True, False])
 def test_pairs_in_large_families_always_meet(spark, monkeypatch, splits):
     """Made-up pages of one template, each with one near copy and many pages

@@ -66,6 +66,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     return hashes[new], np.searchsorted(texts[new], np.arange(len(offsets)))
 
 
+def set_sums(hashes: np.ndarray, first: np.ndarray, salt: int) -> np.ndarray:
+    """A checksum of every set, the same wherever it stands in the row."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(salt)), dtype=np.uint64)])
+    return np.diff(sums[first]).view(np.int64)
+
+
 def signatures(hashes: np.ndarray, first: np.ndarray, values: int, seed: int = 1) -> np.ndarray:
     """MinHash values of every set, one row each; zeros for empty sets."""
     found = np.zeros((len(first) - 1, values), np.uint32)
@@ -86,9 +92,8 @@ def describe(documents: DataFrame, shingle: int) -> DataFrame:
         for batch in batches:
             for row, after, data, offsets in text_groups(batch["text"]):
                 hashes, first = shingle_sets(data, offsets, shingle)
-                sums = [np.diff(np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(salt)))]).astype(np.uint64)[first]) for salt in (1, 2)]
                 values = signatures(hashes, first, VALUES).astype("<u4")
-                columns = [batch["doc"].slice(row, after - row), pa.array(np.diff(first)), *(pa.array(x.view(np.int64)) for x in sums),
+                columns = [batch["doc"].slice(row, after - row), pa.array(np.diff(first)), *(pa.array(set_sums(hashes, first, salt)) for salt in (1, 2)),
                            pa.array([x.tobytes() for x in values], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "n_shingles", "set_a", "set_b", "signature"])
 
@@ -197,7 +202,7 @@ def split_families(members: DataFrame, similarity: float, shingle: int) -> DataF
                 sizes = np.diff(first)
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 # Texts that share an id are told apart by their sets.
-                sets = np.array([np.bitwise_xor.reduce(mix(hashes[a:b])) for a, b in zip(first[:-1], first[1:])], np.uint64).view(np.int64)
+                sets = set_sums(hashes, first, 1)
                 columns = [batch[name].slice(row, after - row).take(pa.array(text)) for name in ("doc", "family")]
                 columns += [pa.array(x) for x in (sets[text], sizes[text], hashes.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc", "family", "set", "size", "shingle"])
