@@ -99,6 +99,13 @@ def test_equal_sets_have_equal_checksums():
     assert len(set(sums[::2])) == 1 and len(set(sums)) == 251
 
 
+def test_near_copies_with_unlike_signatures(spark):
+    """Two sets of similarity 0.8 with only 28 of 48 signature values in common."""
+    words = [f"w49x{i}" for i in range(100)]
+    pages = spark.createDataFrame([(1, " ".join(words[:90])), (2, " ".join(words[10:]))], "doc_id long, text string")
+    assert by_id(near_dedup.near_duplicates(pages, shingle=1))[2]["component_id"] == 1
+
+
 @pytest.mark.parametrize("splits", [True, False])
 def test_pairs_in_large_families_always_meet(spark, monkeypatch, splits):
     """Made-up pages of one template, each with one near copy and many pages

@@ -35,8 +35,8 @@ DEPTH = 3
 VALUES = ORDERS * DEPTH
 #: Neighbours on either side that a set is compared with in each order.
 REACH = 128
-#: Signatures of so many equal values in 48 may belong to sets of similarity 0.8.
-LIKELY = 29
+#: Sets of similarity 0.8 have fewer equal values in 48 in one of five million cases.
+LIKELY = 23
 #: Shingles that one task compares at once. Larger families are split.
 TASK_SHINGLES = 2_000_000
 #: Members of a large family that each of its parts is compared with at first.
@@ -102,16 +102,16 @@ def describe(documents: DataFrame, shingle: int) -> DataFrame:
 
 def forest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per class and order: the hash of the first values, the values
-    that follow, and a short form of the signature."""
+    that follow, and a short form of the signature in the same order."""
     for batch in batches:
         values = np.frombuffer(b"".join(batch["signature"].to_pylist()), "<u4").reshape(-1, VALUES)
-        brief = pa.array([x.tobytes() for x in values.astype(np.uint8)], pa.binary())
         for order in range(ORDERS):
             turned = np.roll(values, -order * DEPTH, axis=1).astype(np.uint64)
             prefix = np.full(len(values), order, np.uint64)
             for i in range(DEPTH):
                 prefix = mix(prefix ^ turned[:, i])
             following = [(turned[:, i] << np.uint64(31)) | (turned[:, i + 1] >> np.uint64(1)) for i in (DEPTH, DEPTH + 2)]
+            brief = pa.array([x.tobytes() for x in turned.astype(np.uint8)], pa.binary())
             columns = [pa.array(prefix.view(np.int64)), *(pa.array(x.astype(np.int64)) for x in following), batch["doc"], brief]
             yield pa.RecordBatch.from_arrays(columns, ["prefix", "next", "then", "doc", "brief"])
 
@@ -162,8 +162,8 @@ def confirm_links(similarity: float, shingle: int):
             later = later[labels[later] != labels[i]]
             small, large = np.minimum(sizes[later], sizes[i]), np.maximum(sizes[later], sizes[i])
             later = later[100 * small >= percent * large]
-            # 256 values tell the similarity to within 0.1 in all but one of ten thousand cases.
-            later = later[(brief[later] == brief[i]).sum(1) >= 256 * (similarity - 0.1)]
+            # 256 values tell the similarity to within 0.15 in all but one of ten million cases.
+            later = later[(brief[later] == brief[i]).sum(1) >= 256 * (similarity - 0.15)]
             if not len(later):
                 continue
             own = shingles[first[i] : first[i + 1]]
@@ -259,7 +259,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
 
     rows = classes.select(F.col("member").alias("doc"), "signature").mapInArrow(
         forest_rows, "prefix long, next long, then long, doc long, brief binary")
-    order = ["prefix", "next", "then", "doc"]
+    order = ["prefix", "next", "then", "brief", "doc"]
     near = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(link_neighbours, "a long, b long")
     families = connected_components(near).toDF("doc", "family")
 
