@@ -204,6 +204,28 @@ def test_language_model_learns_from_both_sides():
     assert (held_out > np.log(1 / 50) / 2).all()
 
 
+def test_language_model_trains_on_every_place(spark):
+    texts = spark.createDataFrame([(bytearray(range(12)),)], "classes binary")
+    network = language_model.new_network()
+    for number in range(language_model.ROUNDS):
+        network = language_model.train_round(texts, network, number)
+    assert network["output_bias"][:12].min() > network["output_bias"][12:].max()
+
+
+@pytest.mark.parametrize("looked_up", [191, 65_536])
+def test_every_word_has_its_own_probability(spark, monkeypatch, looked_up):
+    """Made-up texts: two that differ in one word of the same class, which is
+    common in one and occurs once in the other."""
+    monkeypatch.setattr(language_model, "LOOKED_UP", looked_up, raising=False)
+    filler = " ".join(f"f{i}" for i in range(191))
+    hashes = lambda text: language_model.find_words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]), language_model.SPACED_LOWER).hashes
+    common, *others = [f"r{i}" for i in range(1000)]
+    once = next(word for word in others if (hashes(word)[0] - hashes(common)[0]) % np.uint64(64) == 0)
+    texts = [f"f1 f2 {common} f3 f4", f"f1 f2 {once} f3 f4", *[filler] * 20, *[common] * 8]
+    found = by_id(language_model.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert found[0]["log_likelihood"] - found[1]["log_likelihood"] == pytest.approx(np.log(9))
+
+
 def test_labellers_are_weighed_by_agreement():
     clean, noisy = "A plain sentence with some words in it. " * 3, "### $$$ %%% WORD!! |"
     sound = " ".join(f"word{i} and then it goes on{'.' if i % 3 == 0 else ''}" for i in range(60))
