@@ -250,6 +250,9 @@ def test_url_verdicts(spark):
 @pytest.mark.parametrize("html, text", [
     ("<body><nav><a>Home</a></nav><header>Site</header><article><h1>T &amp; U</h1><p><b>One.<br><p>Two\n  three.</article><footer>f</footer>", "T & U\nOne.\nTwo three."),
     ("<div class='menu'>a b</div><div id=main><p>Some text, long enough.</p><p>More.</p><div class='user-comments'><p>Nice!</p></div></div><script>var a='</p>'</script>", "Some text, long enough.\nMore."),
+    ("<div class='content-sidebar-wrap'><p>Some text, long enough.</p><p>More.</p><div class='sidebar'><p>Links.</p></div></div>", "Some text, long enough.\nMore."),
+    ("<form><div class='post comments-open'><p>Some text, long enough.</p><p>More.</p></div></form>", "Some text, long enough.\nMore."),
+    ("<div class='has-sidebar'><article><p>Short.</p></article></div><div class='cookie'><p>A notice, longer than the text.</p></div>", "Short."),
     ("<nav>only</nav>", ""), ("", ""), (None, "")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text

@@ -29,10 +29,10 @@ INLINE_TAGS = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 SKIPPED_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe math menu nav noscript object option script "
+    "aside audio button canvas datalist dialog footer head iframe math menu nav noscript object option script "
     "select style svg template textarea title video".split()
 )
-#: Words in a `class`, `id` or `role` that mark something other than the article.
+#: Words in a `class`, `id` or `role` that may mark something other than the article, as forms do.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr login masthead menu modal "
@@ -50,6 +50,12 @@ class _PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool]] = []  # tag, skipped
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []  # path, text, length of link text
+        self.marks: list[tuple[int, ...]] = []  # for each open element, the marked elements around it
+        self.block_marks: list[tuple[int, ...]] = []
+        self.n_marks = 0
+        self.articles: list[tuple[int, tuple[int, ...]]] = []  # first block, marks
+        self.has_main = False
+        self.around_main: set[int] = set()
         self.pieces: list[str] = []
         self.linked = 0
 
@@ -57,6 +63,7 @@ class _PageReader(HTMLParser):
         """End the current block."""
         if text := " ".join("".join(self.pieces).split()):
             self.blocks.append((tuple(tag for tag, _ in self.open if tag not in INLINE_TAGS), text, self.linked))
+            self.block_marks.append(self.marks[len(self.open) - 1] if self.open else ())
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,7 +73,19 @@ class _PageReader(HTMLParser):
             self.finish()
             self._end_siblings(tag)
         if tag not in VOID_TAGS:
-            self.open.append((tag, bool(self.open and self.open[-1][1]) or self._skips(tag, attrs)))
+            skipped = bool(self.open and self.open[-1][1]) or self._skips(tag, attrs)
+            marks = self.marks[len(self.open) - 1] if self.open else ()
+            if self._marked(tag, attrs):
+                self.n_marks += 1
+                marks += (self.n_marks,)
+            elif tag == "main" and not skipped:
+                self.has_main = True
+                self.around_main.update(marks)
+            elif tag == "article" and not skipped:
+                self.articles.append((len(self.blocks), marks))
+            del self.marks[len(self.open) :]
+            self.open.append((tag, skipped))
+            self.marks.append(marks)
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
@@ -95,15 +114,21 @@ class _PageReader(HTMLParser):
     def _skips(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED_TAGS or tag == "header" and not any(t in ("article", "main") for t, _ in self.open):
             return True
+        return tag not in ("html", "body", "main") and any(name == "hidden" for name, _ in attrs)
+
+    def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element may hold something other than the article."""
+        if tag == "form":
+            return True
         if not attrs or tag in ("html", "body", "main"):
             return False
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         words = "".join(c if c.isalpha() else " " for c in names).split()
-        return any(name == "hidden" for name, _ in attrs) or not SKIPPED_NAMES.isdisjoint(words)
+        return not SKIPPED_NAMES.isdisjoint(words)
 
 
-def _article_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
-    """The tag path below which a page's article lies."""
+def _scores(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
+    """How much each block's tag path looks like an article's."""
     sums: dict[tuple[str, ...], np.ndarray] = {}
     for path, text, linked in blocks:
         marks = sum(map(text.count, ".,;:!?"))
@@ -111,7 +136,37 @@ def _article_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str,
     ratios = np.array([sums[path][:2] / sums[path][2] for path, _, _ in blocks])
     padded = np.pad(ratios, ((1, 1), (0, 0)), "edge")
     smooth = (padded[:-2] + padded[1:-1] + padded[2:]) / 3
-    scores = smooth[:, 0] * (1 + smooth[:, 1])
+    return smooth[:, 0] * (1 + smooth[:, 1])
+
+
+def _without_marked(reader: _PageReader) -> list[tuple[tuple[str, ...], str, int]]:
+    """Leave out marked elements, but not those around the main element or the
+    longest article. On pages without a main element or a single article, those
+    with half of the text, on paths that score high, stay too."""
+    blocks, marks = reader.blocks, reader.block_marks
+    if not any(marks):
+        return blocks
+    sizes = [len(text) - linked for _, text, linked in blocks]
+    scores = _scores(blocks)
+    held: dict[int, int] = {}
+    high: set[int] = set()
+    for around, size, score in zip(marks, sizes, scores):
+        for mark in around:
+            held[mark] = held.get(mark, 0) + size
+        if score > 0 and score >= THRESHOLD * scores.max():
+            high.update(around)
+    kept = set(reader.around_main)
+    if not reader.has_main and len(reader.articles) != 1:
+        kept.update(mark for mark in high if 2 * held[mark] >= sum(sizes))
+    if reader.articles:
+        ends = [first for first, _ in reader.articles[1:]] + [len(blocks)]
+        kept.update(max(zip(reader.articles, ends), key=lambda x: sum(sizes[x[0][0] : x[1]]))[0][1])
+    return [block for block, around in zip(blocks, marks) if kept.issuperset(around)]
+
+
+def _article_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+    """The tag path below which a page's article lies."""
+    scores = _scores(blocks)
     best = [path[:-1] for (path, _, _), score in zip(blocks, scores) if score >= THRESHOLD * scores.max()]
     shared = tuple(commonprefix(best))
     for tag in ("main", "article"):
@@ -127,10 +182,11 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.finish()
-    if not reader.blocks:
+    blocks = _without_marked(reader)
+    if not blocks:
         return ""
-    article = _article_path(reader.blocks)
-    return "\n".join(text for path, text, _ in reader.blocks if path[: len(article)] == article)
+    article = _article_path(blocks)
+    return "\n".join(text for path, text, _ in blocks if path[: len(article)] == article)
 
 
 def _main_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
