@@ -26,7 +26,8 @@ from .words import hash_spans, mix, text_groups
 END_ID = 2
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1 << 20
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
+PIECES_AT_ONCE = 1 << 13
 
 BLOCKS_SCHEMA = "part int, start long, doc_ids array<long>, counts array<long>, checkpoints array<long>, data binary"
 
@@ -54,8 +55,8 @@ class PieceTokenizer:
     """Token ids of whole columns. The ids of pieces seen before come from a
     table of fixed size, in which a new piece replaces the one in its slot."""
 
-    SLOTS = 1 << 22
-    POOL_IDS = 24 << 20
+    SLOTS = 1 << 21
+    POOL_IDS = 12 << 20
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -95,7 +96,10 @@ class PieceTokenizer:
         if len(missing):
             new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
             raw = data.tobytes()
-            found, sizes = self.encode([raw[a:b].decode() for a, b in zip(start[missing[first]].tolist(), end[missing[first]].tolist())])
+            pieces = [raw[a:b].decode() for a, b in zip(start[missing[first]].tolist(), end[missing[first]].tolist())]
+            # The tokenizer takes some hundred times the size of what it is given at once.
+            parts = [self.encode(pieces[i : i + PIECES_AT_ONCE]) for i in range(0, len(pieces), PIECES_AT_ONCE)]
+            found, sizes = (np.concatenate(values) for values in zip(*parts))
             places = len(self.pool) + np.cumsum(sizes) - sizes
             self.pool = np.concatenate([self.pool, found])
             place[missing], length[missing] = places[which], sizes[which]
