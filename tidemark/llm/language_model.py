@@ -34,6 +34,8 @@ ROUNDS = 3
 #: So many of the most frequent words are looked up while texts are read, the rest in a join.
 LOOKED_UP = 65_536
 BATCH = 1024
+#: Sums of exponentials stay finite up to here, so they need no scaling.
+LARGEST_LOGIT = 80
 RATE = 0.05
 
 SHAPES = {"context": (len(OFFSETS), CLASSES, HIDDEN), "hidden_bias": (HIDDEN,), "output": (HIDDEN, CLASSES), "output_bias": (CLASSES,)}
@@ -136,9 +138,14 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def predict(network: dict[str, np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hidden layer and the logits of every class for some places."""
-    hidden = network["hidden_bias"] + sum(table[classes] for table, classes in zip(network["context"], around))
-    hidden = np.maximum(hidden, 0)
-    return hidden, hidden @ network["output"] + network["output_bias"]
+    hidden = network["context"][0][around[0]]
+    for table, classes in zip(network["context"][1:], around[1:]):
+        hidden += table[classes]
+    hidden += network["hidden_bias"]
+    np.maximum(hidden, 0, out=hidden)
+    logits = hidden @ network["output"]
+    logits += network["output_bias"]
+    return hidden, np.minimum(logits, LARGEST_LOGIT, out=logits)
 
 
 def sum_by_class(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -156,10 +163,9 @@ def train(network: dict[str, np.ndarray], words: np.ndarray, around: np.ndarray,
     for i in range(0, len(words), BATCH):
         target, context = words[i : i + BATCH], around[:, i : i + BATCH]
         hidden, logits = predict(network, context)
-        error = np.exp(logits - logits.max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
+        error = np.exp(logits, out=logits)
+        error *= 1 / (len(target) * error.sum(1, keepdims=True))
+        error[np.arange(len(target)), target] -= 1 / len(target)
         back = (error @ network["output"].T) * (hidden > 0)
         steps = {"context": np.stack([sum_by_class(classes, back) for classes in context]), "hidden_bias": back.sum(0),
                  "output": hidden.T @ error, "output_bias": error.sum(0)}
@@ -199,12 +205,11 @@ def score_texts(texts: list[bytes], network: dict[str, np.ndarray]) -> np.ndarra
     """The summed log-probability of the classes of all words of each text."""
     words, around, first = contexts(texts)
     found = np.zeros(len(words) + 1)
-    for i in range(0, len(words), 8 * BATCH):
-        part = slice(i, i + 8 * BATCH)
+    for i in range(0, len(words), BATCH):
+        part = slice(i, i + BATCH)
         _, logits = predict(network, around[:, part])
         chosen = logits[np.arange(len(logits)), words[part]]
-        top = logits.max(1)
-        found[1:][part] = chosen - top - np.log(np.exp(logits - top[:, None]).sum(1))
+        found[1:][part] = chosen - np.log(np.exp(logits, out=logits).sum(1))
     return np.diff(np.cumsum(found)[first])
 
 
