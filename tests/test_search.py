@@ -1,3 +1,10 @@
+import datetime as dt
+import math
+import random
+import re
+import tempfile
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,8 +73,73 @@ def test_identical_chunks_tie_by_key(spark):
         [("B_X_01-01-20", "2", "same words here", None), ("A_X_01-01-20", "10", "same words here", None),
          ("A_X_01-01-20", "9", "same words here", None), ("C", "0", "other", None)],
         "document_name string, chunk_id string, chunk_text string, document_date date")
-    import tempfile
     idx = IX.build_index(spark, rows, tempfile.mkdtemp(), IX.FILINGS)
-    top = S.search_one(idx.postings(spark), "same", 3).join(idx.rows(spark), "row_id").orderBy("rank")
+    top = idx.search(spark, "same", 3)
     assert [(r["document_name"], r["chunk_id"]) for r in top.collect()] == \
            [("A_X_01-01-20", "9"), ("A_X_01-01-20", "10"), ("B_X_01-01-20", "2")]
+
+
+def made_up_corpus():
+    """Chunks and requests made up for the test, with equal and empty texts."""
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(60)]
+    day = lambda: rng.choice([None, dt.date(2024, 1, rng.randrange(1, 29))])
+    text = lambda most: " ".join(rng.choices(words, range(60, 0, -1), k=rng.randrange(most)))
+    rows = [(f"D{rng.randrange(9)}", str(i), text(40), day()) for i in range(400)]
+    rows += [("E", str(i), rows[i % 7][2], day()) for i in range(60)]
+    requests = [(i, text(7), rng.choice([-1, 0, 1, 5, 50, 1000]), day(), day()) for i in range(150)]
+    return rows, requests
+
+
+def best_chunks(rows, requests):
+    """Every request compared with every chunk."""
+    vector = lambda text: Counter(re.findall(r"\w+", text.lower()))
+    vectors, found = [(row, vector(row[2])) for row in set(rows)], set()
+    for request_id, query, k, start, end in requests:
+        asked, hits = vector(query), []
+        for row, counts in vectors:
+            dot = sum(n * counts[word] for word, n in asked.items())
+            if dot and (not start or row[3] and row[3] >= start) and (not end or row[3] and row[3] <= end):
+                size = math.sqrt(sum(n * n for n in asked.values())) * math.sqrt(sum(n * n for n in counts.values()))
+                hits.append((-dot / size, row[0], int(row[1]), row))
+        found |= {(request_id, i + 1, hit[3][:2]) for i, hit in enumerate(sorted(hits, key=lambda hit: hit[:3])[:max(k, 0)])}
+    return found
+
+
+CHUNKS = "document_name string, chunk_id string, chunk_text string, document_date date"
+
+
+@pytest.mark.parametrize("rows_per_block", [S.ROWS_PER_BLOCK, 40])
+def test_batch_search_in_blocks_and_segments(spark, monkeypatch, tmp_path, rows_per_block):
+    monkeypatch.setattr(S, "ROWS_PER_BLOCK", rows_per_block)
+    rows, requests = made_up_corpus()
+    asked = spark.createDataFrame(requests, "request_id long, query string, k int, date_from date, date_to date")
+
+    def answers(idx):
+        return {(r["request_id"], r["rank"], (r["document_name"], r["chunk_id"])) for r in idx.search_batch(spark, asked).collect()}
+
+    idx = IX.build_index(spark, spark.createDataFrame(rows[:300], CHUNKS), str(tmp_path), IX.FILINGS)
+    assert answers(idx) == best_chunks(rows[:300], requests)
+    changed = IX.refresh_index(spark, idx, spark.createDataFrame(rows[50:], CHUNKS))
+    assert len(changed.segments) == 2 and answers(changed) == best_chunks(rows[50:], requests)
+    for request_id, query, k, start, end in requests[:4]:
+        single = changed.search(spark, query, k, start and str(start), end and str(end)).collect()
+        assert {(request_id, r["rank"], (r["document_name"], r["chunk_id"])) for r in single} == best_chunks(rows[50:], [(request_id, query, k, start, end)])
+
+
+def test_blocks_without_hits_are_not_read(spark, monkeypatch, tmp_path):
+    """Made-up chunks: short ones that match well, and many long ones."""
+    monkeypatch.setattr(S, "ROWS_PER_BLOCK", 50)
+    rows = [("A", str(i), f"profit {i}", None) for i in range(50)]
+    rows += [("B", str(i), "profit " + " ".join(f"x{j}" for j in range(60)), None) for i in range(400)]
+    idx = IX.build_index(spark, spark.createDataFrame(rows, CHUNKS), str(tmp_path), IX.FILINGS)
+    read, score = [], S._score_pairs
+
+    def counted(lists, removed, pairs, tasks):
+        read.append(pairs.count())
+        return score(lists, removed, pairs, tasks)
+    monkeypatch.setattr(S, "_score_pairs", counted)
+    asked = spark.createDataFrame([(i, "profit", 5) for i in range(20)], "request_id long, query string, k int")
+    assert idx.search_batch(spark, asked).count() == 100
+    # Of nine blocks, each request reads the first, and the second where short texts reach into it.
+    assert sum(read) <= 2 * 20 and idx.postings(spark).select("block").distinct().count() == 9

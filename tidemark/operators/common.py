@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed now and kept in the shared work folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column],
                     k: Column | int, rank_col: str = "rank") -> DataFrame:
     """Keep the best ``k`` rows per group with a ``rank`` from 1.

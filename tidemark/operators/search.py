@@ -5,21 +5,23 @@ lower-cased). The score of a row for a query is the cosine of the two count
 vectors: ``dot / (query_norm * row_norm)``. Only rows scoring above 0
 qualify, and ties are broken by the index's row order.
 
-The index assigns each distinct row a consecutive ``row_id`` in tie-break
-order, so ranking needs only (score, row_id) and row text is fetched for
-the winners alone.
+An index segment assigns each distinct row a ``row_id`` that grows in tie-break
+order, so ranking within it needs only (score, row_id) and row text is fetched
+for the winners alone.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.text import terms
-from .common import top_k_per_group
+from .common import checkpointed, top_k_per_group
 
 
 def term_vectors(rows: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:
@@ -64,10 +66,14 @@ def index_rows(source: DataFrame, order: list[Column]) -> DataFrame:
     return source.distinct().orderBy(*order).withColumn("row_id", F.monotonically_increasing_id())
 
 
-def postings(rows: DataFrame, text_col: str, attributes: list[str]) -> DataFrame:
-    """(term, row_id, term_count, norm, attributes...) for indexed rows."""
-    tv = term_vectors(rows, ["row_id", *attributes], text_col)
-    return tv.select("term", "row_id", "term_count", "norm", *attributes)
+def posting_lists(rows: DataFrame, text_col: str, date_col: str | None) -> DataFrame:
+    """One row per block and term: the rows of the block that have the term,
+    and ``share``, the largest ratio of count to norm among them. A list holds
+    no more rows than a block, however common its term is."""
+    tv = term_vectors(rows.withColumn("day", F.col(date_col) if date_col else F.lit(None).cast("date")), ["block", "row_id", "day"], text_col)
+    return tv.groupBy("block", "term").agg(
+        F.max(F.col("term_count") / F.col("norm")).alias("share"),
+        F.collect_list(F.struct("row_id", "term_count", "norm", "day")).alias("rows"))
 
 
 def query_vectors(requests: DataFrame, query_col: str = "query") -> DataFrame:
@@ -85,37 +91,48 @@ def date_filter(date: Column, date_from: Column, date_to: Column) -> Column:
 
 
 def search_one(post: DataFrame, query: str, k: int,
-               date_from: str | None = None, date_to: str | None = None,
-               date_col: str | None = None) -> DataFrame:
-    """Top ``k`` (row_id, score) for one query: a join on the query's terms
-    and a top-k without a full sort."""
+               date_from: str | None = None, date_to: str | None = None) -> DataFrame:
+    """The ``k`` best rows (segment, row_id, score) of each segment for one
+    query: a join on the query's terms and a top-k without a full sort."""
     spark = post.sparkSession
     qv = query_vectors(spark.createDataFrame([(0, query)], "request_id long, query string"))
     # The terms reach the scan as a filter, and postings lie in term order.
     terms = [row["term"] for row in qv.select("term").collect()]
     hits = post.where(F.col("term").isin(terms)).join(F.broadcast(qv), "term")
-    if date_col is not None and (date_from or date_to):
-        hits = hits.where(date_filter(F.col(date_col),
+    if date_from or date_to:
+        hits = hits.where(date_filter(F.col("day"),
                                       F.lit(date_from).cast("date"), F.lit(date_to).cast("date")))
-    scored = (hits.groupBy("row_id", "norm", "qnorm")
+    scored = (hits.groupBy("segment", "row_id", "norm", "qnorm")
                   .agg(F.sum(F.col("term_count") * F.col("qcount")).alias("dot"))
-                  .select("row_id", (F.col("dot").cast("double")
-                                     / (F.col("qnorm") * F.col("norm"))).alias("score")))
-    if k <= 0:
-        return scored.limit(0).withColumn("rank", F.lit(0))
-    top = scored.where(F.col("score") > 0).orderBy(F.col("score").desc(), "row_id").limit(k)
-    return top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("score").desc(), "row_id")))
+                  .select("segment", "row_id", (F.col("dot").cast("double")
+                                                / (F.col("qnorm") * F.col("norm"))).alias("score")))
+    return top_k_per_group(scored.where("score > 0"), ["segment"], [F.col("score").desc(), F.col("row_id").asc()], k).drop("rank")
 
 
 # ---------------------------------------------------------------------------
-# Batch search: blocks of index rows against groups of queries.
-
-_BLOCK_HIT_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("row_id", T.LongType()),
-    T.StructField("score", T.DoubleType()),
-])
+# Batch search. Rows lie in blocks of similar length, and for every term the
+# index knows the largest share it has in a row of each block. The shares of a
+# query's terms add up to the most that any row of a block can score, so blocks
+# that cannot hold a hit are never read for that query. Short texts score
+# highest, so their blocks soon set a mark that long texts do not reach.
+
+#: A segment has one block for so many rows.
+ROWS_PER_BLOCK = 100_000
+#: Queries are dealt to tasks in groups of about this size.
+QUERIES_PER_TASK = 2_000
+#: Bounds and scores are rounded differently.
+SLACK = 1 + 1e-9
+
+
+def with_blocks(rows: DataFrame, text_col: str, size: int) -> DataFrame:
+    """Deal ``size`` rows to blocks of equal size, by the length of their texts."""
+    place = F.length(F.coalesce(F.col(text_col), F.lit(""))) + F.pmod(F.xxhash64("row_id"), F.lit(1 << 20)) / (1 << 20)
+    placed = rows.withColumn("_place", place)
+    blocks = -(-size // ROWS_PER_BLOCK)
+    cuts = placed.approxQuantile("_place", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    block = Bucketizer(splits=splits, inputCol="_place", outputCol="_block").transform(placed) if cuts else placed.withColumn("_block", F.lit(0))
+    return block.withColumn("block", F.col("_block").cast("int")).drop("_place", "_block")
 
 
 def _top_k(cand: np.ndarray, score: np.ndarray, row_ids: np.ndarray, k: int):
@@ -132,118 +149,91 @@ def _top_k(cand: np.ndarray, score: np.ndarray, row_ids: np.ndarray, k: int):
     return cand[keep], score[keep]
 
 
-def _score_block(key, rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-    """Exact cosine top-k of every query in a group against one block of
-    index rows. ``rows``: term, row_id, term_count, norm, dt (days or NULL).
-    ``queries``: request_id, term, qcount, qnorm, k, lo, hi (days or NULL)."""
-    empty = pd.DataFrame({"request_id": np.array([], dtype=np.int64),
-                          "row_id": np.array([], dtype=np.int64),
-                          "score": np.array([], dtype=float)})
-    if rows.empty or queries.empty:
-        return empty
-    row_ids, local = np.unique(rows["row_id"].to_numpy(), return_inverse=True)
-    n = len(row_ids)
-    norm = np.zeros(n)
-    norm[local] = rows["norm"].to_numpy(dtype=float)
-    dt = np.full(n, np.nan)
-    dt[local] = rows["dt"].to_numpy(dtype=float)
-    counts = rows["term_count"].to_numpy(dtype=np.int64)
-    terms_arr = rows["term"].to_numpy()
-    order = np.argsort(terms_arr, kind="stable")
-    term_sorted = terms_arr[order]
-    starts = np.flatnonzero(np.r_[True, term_sorted[1:] != term_sorted[:-1]])
-    ends = np.r_[starts[1:], len(order)]
-    # A row appears once per term, so each posting list has unique indices.
-    by_term = {term_sorted[s]: (local[order[s:e]], counts[order[s:e]])
-               for s, e in zip(starts, ends)}
-    q = queries.sort_values("request_id", kind="stable")
-    q_rid = q["request_id"].to_numpy()
-    q_term = q["term"].to_numpy()
-    q_cnt = q["qcount"].to_numpy(dtype=np.int64)
-    q_norm = q["qnorm"].to_numpy(dtype=float)
-    q_k = q["k"].to_numpy()
-    q_lo = q["lo"].to_numpy(dtype=float)
-    q_hi = q["hi"].to_numpy(dtype=float)
-    q_starts = np.flatnonzero(np.r_[True, q_rid[1:] != q_rid[:-1]])
-    q_ends = np.r_[q_starts[1:], len(q_rid)]
-    dot = np.zeros(n, dtype=np.int64)
-    out_req, out_row, out_score = [], [], []
-    for s, e in zip(q_starts, q_ends):
-        k = int(q_k[s])
-        if k <= 0:
-            continue
-        dot[:] = 0
-        touched = False
-        for term, qc in zip(q_term[s:e], q_cnt[s:e]):
-            hit = by_term.get(term)
-            if hit is not None:
-                dot[hit[0]] += hit[1] * qc
-                touched = True
-        if not touched:
-            continue
-        mask = dot > 0
-        if not np.isnan(q_lo[s]):
-            mask &= dt >= q_lo[s]
-        if not np.isnan(q_hi[s]):
-            mask &= dt <= q_hi[s]
-        cand = np.flatnonzero(mask)
-        if cand.size == 0:
-            continue
-        score = dot[cand] / (q_norm[s] * norm[cand])
-        cand, score = _top_k(cand, score, row_ids, k)
-        out_req.append(np.full(cand.size, q_rid[s], dtype=np.int64))
-        out_row.append(row_ids[cand])
-        out_score.append(score)
-    if not out_req:
-        return empty
-    return pd.DataFrame({"request_id": np.concatenate(out_req),
-                         "row_id": np.concatenate(out_row).astype(np.int64),
-                         "score": np.concatenate(out_score)})
-
-
-def _ids(n: int) -> Column:
-    """The array [0, 1, ..., n - 1] as bigint."""
-    return F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))
-
-
-def search_batch(post: DataFrame, requests: DataFrame, date_col: str | None = None,
-                 rows_per_block: int = 200_000, queries_per_group: int = 20_000) -> DataFrame:
-    """Exact top-k (request_id, rank, row_id, score) for a table of requests.
-
+_HITS = "request_id long, segment int, row_id long, score double"
+
+
+def _score_block(lists: pa.Table, queries: pa.Table) -> pa.Table:
+    """The k best rows of one block for each query, by exact cosine, among
+    those that score at least ``least`` and lie within its range of days.
+    ``lists``: segment, term, rows; the list without a term names rows that
+    are no longer served. ``queries``: request_id, terms, counts, norm, k,
+    from_day, to_day, least."""
+    found = []
+    if len(lists) and len(queries):
+        rows = lists["rows"].combine_chunks()
+        first, rows = rows.offsets.to_numpy(), rows.values
+        row_ids, local = np.unique(rows.field("row_id").to_numpy(), return_inverse=True)
+        norm, day, counts = np.zeros(len(row_ids)), np.zeros(len(row_ids)), rows.field("term_count").to_numpy()
+        norm[local] = rows.field("norm").to_numpy()
+        day[local] = rows.field("day").cast(pa.int32()).cast(pa.float64()).to_numpy(zero_copy_only=False)
+        # A row has a term once, so each list has different rows.
+        places = {term: (local[a:b], counts[a:b]) for term, a, b in zip(lists["term"].to_pylist(), first.tolist(), first[1:].tolist())}
+        gone = places.pop(None, (local[:0],))[0]
+        for query in queries.to_pylist():
+            dot = np.zeros(len(row_ids), np.int32)
+            for term, count in zip(query["terms"], query["counts"]):
+                if term in places:
+                    at, times = places[term]
+                    dot[at] += times * np.int32(count) if count > 1 else times
+            dot[gone] = 0
+            cand = np.flatnonzero(dot)
+            if query["from_day"] is not None:
+                cand = cand[day[cand] >= query["from_day"]]
+            if query["to_day"] is not None:
+                cand = cand[day[cand] <= query["to_day"]]
+            score = dot[cand] / (query["norm"] * norm[cand])
+            if query["least"] > 0:
+                cand, score = cand[score >= query["least"]], score[score >= query["least"]]
+            cand, score = _top_k(cand, score, row_ids, query["k"])
+            if cand.size:
+                found.append((np.full(cand.size, query["request_id"]), row_ids[cand], score))
+    segment = lists["segment"][0].as_py() if len(lists) else 0
+    requests, rows, scores = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    return pa.table({"request_id": requests, "segment": np.full(len(rows), segment, np.int32), "row_id": rows, "score": scores})
+
+
+def _score_pairs(lists: DataFrame, removed: DataFrame | None, pairs: DataFrame, tasks: int) -> DataFrame:
+    """Hits of each (query, block) of ``pairs``. Each group of queries gets the
+    lists of its own terms."""
+    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("request_id"), F.lit(tasks)).cast("int"))
+    key = ["segment", "block", "part"]
+    terms = pairs.select(*key, F.explode("terms").alias("term")).distinct().toDF(*key, "term")
+    copies = lists.join(terms, ["segment", "block", "term"]).select(*key, "term", "rows")
+    if removed:
+        copies = copies.union(removed.join(pairs.select(*key).distinct().toDF(*key), ["segment", "block"]).select(*key, F.lit(None), "rows"))
+    # Few bytes hold much work, so the number of tasks is stated.
+    copies, pairs = (df.toDF(*df.columns).repartition(4 * tasks, *key).groupBy(*key) for df in (copies, pairs))
+    return copies.cogroup(pairs).applyInArrow(_score_block, _HITS)
+
+
+def search_batch(lists: DataFrame, removed: DataFrame | None, requests: DataFrame) -> DataFrame:
+    """The k best rows of each segment for a table of requests, exactly, as
+    request_id, segment, row_id, score and k.
+
+    ``lists``: the ``posting_lists`` of all segments, told by ``segment``;
+    ``removed``: lists (segment, block, rows) of rows to leave out, if any.
     ``requests``: request_id, query, k, and optional date_from/date_to.
-    Index rows are cut into blocks by ``row_id`` and requests into groups by
-    ``request_id``; each (block, group) pair is scored in one task, which
-    returns only its local top-k per request. A window over the union picks
-    the global top-k. Very common terms cost no more than rare ones, since
-    scoring is a dense accumulation per block instead of a join that emits
-    one row per (request, row, term).
+    Each query first reads the block that promises most. Its k-th score there
+    is one that a hit must reach, so of the other blocks only those are read
+    whose bound does.
     """
-    n_rows = post.select("row_id").distinct().count()
-    n_req = requests.count()
-    blocks = max(1, -(-n_rows // rows_per_block))
-    # At least two tasks per core, more when the request table is large.
-    cores = post.sparkSession.sparkContext.defaultParallelism
-    groups = max(2 * cores // blocks, -(-n_req // queries_per_group), 1)
-    def to_days(c: Column) -> Column:
-        return F.datediff(c, F.lit("1970-01-01"))
-    has_dates = "date_from" in requests.columns
-    req = requests.select(
-        "request_id", "query", F.col("k").cast("bigint").alias("k"),
-        (to_days(F.col("date_from")) if has_dates else F.lit(None).cast("int")).alias("lo"),
-        (to_days(F.col("date_to")) if has_dates else F.lit(None).cast("int")).alias("hi"))
-    qv = (query_vectors(req).join(req.select("request_id", "k", "lo", "hi"), "request_id")
-          .withColumn("grp", F.pmod(F.xxhash64("request_id"), F.lit(groups))))
-    # Each query group is needed by every block and each block by every
-    # group: copies are made per row with a bounded sequence.
-    qv_rep = qv.withColumn("blk", F.explode(_ids(blocks)))
-    dt = to_days(F.col(date_col)) if date_col else F.lit(None).cast("int")
-    rows = (post.select("term", "row_id", "term_count", "norm", dt.alias("dt"),
-                        F.pmod(F.xxhash64("row_id"), F.lit(blocks)).alias("blk"))
-                .withColumn("grp", F.explode(_ids(groups))))
-    hits = (rows.groupBy("blk", "grp")
-                .cogroup(qv_rep.groupBy("blk", "grp"))
-                .applyInPandas(_score_block, _BLOCK_HIT_SCHEMA))
-    k_of = req.select("request_id", "k")
-    ranked = top_k_per_group(hits.join(k_of, "request_id"), ["request_id"],
-                             [F.col("score").desc(), F.col("row_id").asc()], F.col("k"))
-    return ranked.select("request_id", "rank", "row_id", "score")
+    spark = lists.sparkSession
+    days = [F.datediff(name, F.lit("1970-01-01")) if name in requests.columns else F.lit(None).cast("int") for name in ("date_from", "date_to")]
+    asked = checkpointed(requests.where("k > 0").select("request_id", "query", F.col("k").cast("bigint").alias("k"), days[0].alias("from_day"), days[1].alias("to_day")))
+    vectors = query_vectors(asked).groupBy("request_id").agg(
+        F.collect_list("term").alias("terms"), F.collect_list("qcount").alias("counts"), F.max("qnorm").alias("norm"))
+    queries = checkpointed(vectors.join(asked.drop("query"), "request_id"))
+    tasks = max(spark.sparkContext.defaultParallelism, queries.count() // QUERIES_PER_TASK)
+    most = (F.sum(F.col("share") * F.col("count")) / F.first("norm") * SLACK).alias("most")
+    wanted = queries.select("request_id", "norm", F.explode(F.arrays_zip("terms", "counts")).alias("t")).select(
+        "request_id", "norm", F.col("t.terms").alias("term"), F.col("t.counts").alias("count"))
+    promised = checkpointed(wanted.join(lists.select("segment", "block", "term", "share"), "term").groupBy("request_id", "segment", "block").agg(most))
+
+    best = promised.groupBy("request_id").agg(F.min(F.struct(-F.col("most"), "segment", "block")).alias("b")).select("request_id", "b.segment", "b.block")
+    first = checkpointed(_score_pairs(lists, removed, queries.join(best, "request_id").withColumn("least", F.lit(0.0)), tasks))
+    reached = first.groupBy("request_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
+    queries = queries.join(reached, "request_id", "left").withColumn("least", F.when(F.col("n") >= F.col("k"), F.col("kth")).otherwise(0.0)).drop("n", "kth")
+    others = promised.join(best, ["request_id", "segment", "block"], "left_anti").join(queries, "request_id").where("most >= least").drop("most")
+    hits = first if others.isEmpty() else first.union(_score_pairs(lists, removed, others, tasks))
+    hits = hits.join(queries.select("request_id", "k"), "request_id")
+    return top_k_per_group(hits, ["request_id", "segment"], [F.col("score").desc(), F.col("row_id").asc()], F.col("k")).drop("rank")
