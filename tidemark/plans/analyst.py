@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..semantic import engine as E
 from ..semantic.model import load_model, semantic_view as register_view
+from ..semantic.query import query_model
 from ..sources.tables import read_table
 from .prices import load_clean_prices
 
@@ -81,3 +82,18 @@ def run_verified_queries(spark: SparkSession, tables_dir: str,
     if not results:
         return spark.createDataFrame([], "name string, result string")
     return reduce(DataFrame.unionByName, results)
+
+
+def query_orders_by_model(spark: SparkSession, tables_dir: str, as_of: str = "2001-08-01") -> DataFrame:
+    """Orders, their average and highest total price by priority and month over
+    the last year, through a model that exists as text only."""
+    return query_model(spark, load_model("orders.yaml"), read_table(spark, tables_dir, "orders"), as_of,
+                       metrics=("order_count", "avg_total_price"), facts=(("max", "total_price"),),
+                       dimensions=("priority",), grain="month")
+
+
+ORDERS_BY_MODEL_SQL = """
+SELECT o_orderpriority AS priority, CAST(date_trunc('month', o_orderdate) AS DATE) AS month, count(*) AS order_count,
+       round(avg(o_totalprice), 2) AS avg_total_price, round(max(o_totalprice), 2) AS max_total_price
+FROM orders WHERE CAST(o_orderdate AS DATE) >= DATE '2001-08-01' - 365 GROUP BY 1, 2
+"""
