@@ -226,6 +226,15 @@ def test_every_word_has_its_own_probability(spark, monkeypatch, looked_up):
     assert found[0]["log_likelihood"] - found[1]["log_likelihood"] == pytest.approx(np.log(9))
 
 
+def test_near_copies_of_texts_that_share_an_id(spark):
+    """Made-up texts: two families of near copies, whose members share ids."""
+    family = lambda name, i: " ".join(f"{name}{j}" for j in range(80 + i))
+    rows = [(1, family("a", 0)), (2, family("a", 1)), (2, family("b", 0)), (3, family("b", 1)), (3, family("a", 2)), (4, "alone")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row["doc_id"] for row in found) == [doc_id for doc_id, _ in rows]
+    assert {row["doc_id"] for row in found if row["kept"]} == {1, 4}
+
+
 def test_labellers_are_weighed_by_agreement():
     clean, noisy = "A plain sentence with some words in it. " * 3, "### $$$ %%% WORD!! |"
     sound = " ".join(f"word{i} and then it goes on{'.' if i % 3 == 0 else ''}" for i in range(60))

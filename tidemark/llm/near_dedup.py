@@ -279,6 +279,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, shingl
     if not large.isEmpty():
         links = connected_components(links.union(link_large_families(large, confirm))).toDF("a", "b")
 
+    # Different texts may share an id, which then has several links.
+    links = links.groupBy("a").agg(F.min("b").alias("b"))
     of_class = classes.join(links, classes["member"] == links["a"], "left").select(*sets, F.coalesce("b", "member").alias("component"))
     found = described.join(of_class, sets, "left").withColumn("component", F.coalesce("component", "doc"))
     return found.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif("component", F.lit(NO_ID)).alias("component_id"),
