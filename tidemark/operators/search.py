@@ -16,7 +16,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,6 +125,8 @@ SLACK = 1 + 1e-9
 
 def with_blocks(rows: DataFrame, text_col: str, size: int) -> DataFrame:
     """Deal ``size`` rows to blocks of equal size, by the length of their texts."""
+    from pyspark.ml.feature import Bucketizer  # slow to import, and the tasks that import this module do without it
+
     place = F.length(F.coalesce(F.col(text_col), F.lit(""))) + F.pmod(F.xxhash64("row_id"), F.lit(1 << 20)) / (1 << 20)
     placed = rows.withColumn("_place", place)
     blocks = -(-size // ROWS_PER_BLOCK)
