@@ -262,11 +262,42 @@ def test_url_verdicts(spark):
     ("<div class='content-sidebar-wrap'><p>Some text, long enough.</p><p>More.</p><div class='sidebar'><p>Links.</p></div></div>", "Some text, long enough.\nMore."),
     ("<form><div class='post comments-open'><p>Some text, long enough.</p><p>More.</p></div></form>", "Some text, long enough.\nMore."),
     ("<div class='has-sidebar'><article><p>Short.</p></article></div><div class='cookie'><p>A notice, longer than the text.</p></div>", "Short."),
-    ("<nav>only</nav>", ""), ("", ""), (None, "")])
+    ("<h1>Title</h1><div>By A. Writer</div><div><p>Let <math><mi>E</mi><mo>=</mo><mi>m</mi></math>, as always.</p><p>More</p></div>", "Title\nBy A. Writer\nLet E=m, as always.\nMore"),
+    ("<table><tr><td><a>Home</a><br><a>News</a></td><td><p>Some text, long enough.</p><p>More.</p></td></tr></table>", "Some text, long enough.\nMore."),
+    ("<nav>only</nav>", ""), ("<h1>Only</h1>", "Only"), ("no tags", "no tags"), ("", ""), (None, "")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_articles_of_generated_pages():
+    """Pages made up from parts, so that their articles are known."""
+    rng = random.Random(3)
+    around = ["<div><ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul></div>", "<div><ul><li>Home</li><li>About us</li></ul></div>",
+              "<div class='ad'><p>Buy this, it is good!</p></div>", "<script>if (a < b) { c(); }</script>"]
+    after = ["<div><p>Copyright 2020 Some Company. All rights reserved.</p></div>", "<ol class='commentlist'><li><p>Nice, really!</p></li></ol>",
+             "<div><a href=a>Terms</a> <a href=b>Contact</a></div>", "<form><p>Subscribe here.</p><input></form>"]
+    for _ in range(300):
+        lines = [" ".join(rng.choices(["word", "más", "a", "longer,", "end.", "1 &lt; 2"], k=rng.randrange(12, 80))) + "." for _ in range(rng.randrange(2, 9))]
+        lines.insert(rng.randrange(1, len(lines) + 1), "Short line")
+        article = "<div>" + "".join(f"<p>{line}</p>\n" for line in lines) + "</div>"
+        page = "".join(rng.sample(around, rng.randrange(4))) + article + "".join(rng.sample(after, rng.randrange(4)))
+        for _ in range(rng.randrange(3)):
+            page = f"<div>{page}</div>"
+        assert html_text.main_text(f"<html><body>{page}</body></html>") == "\n".join(lines).replace("&lt;", "<"), page
+
+
+def test_deeply_nested_page():
+    assert html_text.main_text("<div>x" * 50_000) == "\n".join("x" * 50_000)
+
+
+def test_odd_pages(spark):
+    schema = "page_id long, url string, html string, text string"
+    rows = [(1, "u", "<p>One.</p>", "other")] * 2 + [(None,) * 4]
+    found = html_text.extract_text(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, "u", "One.", 4)] * 2 + [(None, None, "", 0)]
+    assert html_text.extract_text(spark.createDataFrame([], schema)).count() == 0
+
+
 @pytest.mark.parametrize("operator", [
     near_dedup.near_duplicates, substring_dedup.remove_repeats, quality_rules.judge_quality, quality_classifier.classify_quality,
     language_model.score_documents, lambda docs: mixing.mix_sources(mixing.document_sizes(docs)),
