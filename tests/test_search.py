@@ -127,6 +127,29 @@ def test_batch_search_in_blocks_and_segments(spark, monkeypatch, tmp_path, rows_
         assert {(request_id, r["rank"], (r["document_name"], r["chunk_id"])) for r in single} == best_chunks(rows[50:], [(request_id, query, k, start, end)])
 
 
+def test_cautious_search_misses_nothing(spark, monkeypatch, tmp_path):
+    """Lists read from the top give the same rows if nothing in reach is left out."""
+    monkeypatch.setattr(S, "ROWS_PER_BLOCK", 120)
+    rows, requests = made_up_corpus()
+    asked = spark.createDataFrame(requests, "request_id long, query string, k int, date_from date, date_to date")
+    idx = IX.build_index(spark, spark.createDataFrame(rows[:300], CHUNKS), str(tmp_path), IX.FILINGS)
+    idx = IX.refresh_index(spark, idx, spark.createDataFrame(rows[50:], CHUNKS))
+    found = idx.search_batch(spark, asked, caution=1.0).select("request_id", "rank", "score").collect()
+    assert sorted(found) == sorted(idx.search_batch(spark, asked).select("request_id", "rank", "score").collect())
+
+
+def test_approximate_search_finds_most_hits(spark, tables_dir):
+    columns = ["request_id", "score", "document_name", "chunk_id", "chunk_text"]
+    exact = [tuple(r) for r in jobs.search_filings_batch(spark, tables_dir).select(*columns).collect()]
+    rows = jobs.ann_search_filings(spark, tables_dir).collect()
+    near = {tuple(r[c] for c in columns) for r in rows}
+    assert len(near & set(exact)) >= 0.9 * len(set(exact))
+    scores = {}
+    for r in sorted(rows, key=lambda r: (r["request_id"], r["rank"])):
+        scores.setdefault(r["request_id"], []).append(r["score"])
+    assert all(found == sorted(found, reverse=True) for found in scores.values())
+
+
 def test_blocks_without_hits_are_not_read(spark, monkeypatch, tmp_path):
     """Made-up chunks: short ones that match well, and many long ones."""
     monkeypatch.setattr(S, "ROWS_PER_BLOCK", 50)

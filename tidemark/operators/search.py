@@ -13,6 +13,8 @@ for the winners alone.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -153,41 +155,120 @@ def _top_k(cand: np.ndarray, score: np.ndarray, row_ids: np.ndarray, k: int):
 _HITS = "request_id long, segment int, row_id long, score double"
 
 
+@dataclass
+class _Block:
+    """The posting lists of one block: for each term the rows that have it, by
+    place, in order, and how often."""
+    row_ids: np.ndarray
+    norm: np.ndarray
+    day: np.ndarray
+    gone: np.ndarray
+    places: dict[str, tuple[np.ndarray, np.ndarray]]
+
+
+def _open_block(lists: pa.Table) -> _Block:
+    rows = lists["rows"].combine_chunks()
+    first, rows = rows.offsets.to_numpy(), rows.values
+    row_ids, local = np.unique(rows.field("row_id").to_numpy(), return_inverse=True)
+    norm, day, counts = np.zeros(len(row_ids)), np.zeros(len(row_ids)), rows.field("term_count").to_numpy()
+    norm[local] = rows.field("norm").to_numpy()
+    day[local] = rows.field("day").cast(pa.int32()).cast(pa.float64()).to_numpy(zero_copy_only=False)
+    # A row has a term once, so each list has different rows.
+    places = {term: (local[a:b], counts[a:b]) for term, a, b in zip(lists["term"].to_pylist(), first.tolist(), first[1:].tolist())}
+    gone = places.pop(None, (local[:0],))[0]
+    return _Block(row_ids, norm, day, gone, places)
+
+
+def _in_range(query: dict, day: np.ndarray) -> np.ndarray:
+    inside = np.ones(len(day), bool)
+    if query["from_day"] is not None:
+        inside &= day >= query["from_day"]
+    if query["to_day"] is not None:
+        inside &= day <= query["to_day"]
+    return inside
+
+
+def _all_rows(block: _Block) -> Callable[[dict], tuple[np.ndarray, np.ndarray]]:
+    """Scores every row that has a term of the query."""
+
+    def score(query: dict) -> tuple[np.ndarray, np.ndarray]:
+        dot = np.zeros(len(block.row_ids), np.int32)
+        for term, count in zip(query["terms"], query["counts"]):
+            if term in block.places:
+                at, times = block.places[term]
+                dot[at] += times * np.int32(count) if count > 1 else times
+        dot[block.gone] = 0
+        cand = np.flatnonzero(dot)
+        if query["from_day"] is not None or query["to_day"] is not None:
+            cand = cand[_in_range(query, block.day[cand])]
+        return cand, dot[cand] / (query["norm"] * block.norm[cand])
+
+    return score
+
+
+def _likely_rows(block: _Block, caution: float) -> Callable[[dict], tuple[np.ndarray, np.ndarray]]:
+    """Reads each term's list from its largest share down, and scores the rows
+    met exactly. Stops when the k-th score reaches `caution` times the most that
+    a row further down could score."""
+    served = np.ones(len(block.row_ids), bool)
+    served[block.gone] = False
+    lists = {}
+    for term, (at, counts) in block.places.items():
+        order = np.argsort(at)
+        at, counts = at[order], counts[order]
+        share = counts / block.norm[at]
+        down = np.argsort(-share, kind="stable")
+        lists[term] = at, counts, at[down], share[down]
+
+    def score(query: dict) -> tuple[np.ndarray, np.ndarray]:
+        known = [(*lists[term], count) for term, count in zip(query["terms"], query["counts"]) if term in lists]
+        if not known:
+            return np.empty(0, np.int64), np.empty(0)
+        k, served_only = query["k"], len(block.gone) or query["from_day"] is not None or query["to_day"] is not None
+        depths = [16 * k] * len(known)
+        while True:
+            cand = np.unique(np.concatenate([down[:depth] for (_, _, down, _, _), depth in zip(known, depths)]))
+            if served_only:
+                cand = cand[served[cand] & _in_range(query, block.day[cand])]
+            dot = np.zeros(len(cand))
+            for at, counts, _, _, count in known:
+                place = np.minimum(np.searchsorted(at, cand), len(at) - 1)
+                dot += np.where(at[place] == cand, counts[place], 0) * count
+            scores = dot / (query["norm"] * block.norm[cand])
+            nexts = [share[depth] if len(share) > depth else 0.0 for (_, _, _, share, _), depth in zip(known, depths)]
+            unseen = caution * SLACK * sum(share * count for share, (*_, count) in zip(nexts, known)) / query["norm"]
+            if not unseen:
+                return cand, scores
+            if len(cand) < k:
+                depths = [4 * depth for depth in depths]
+                continue
+            kth = np.partition(scores, -k)[-k]
+            if kth >= unseen:
+                return cand, scores
+            # So far down, no list has a share that matters; the k-th score can only rise.
+            depths = [max(depth + 1, int(np.searchsorted(-share, -least * kth / unseen, "right")))
+                      for (_, _, _, share, _), depth, least in zip(known, depths, nexts)]
+
+    return score
+
+
 def _score_block(lists: pa.Table, queries: pa.Table) -> pa.Table:
     """The k best rows of one block for each query, by exact cosine, among
     those that score at least ``least`` and lie within its range of days.
     ``lists``: segment, term, rows; the list without a term names rows that
     are no longer served. ``queries``: request_id, terms, counts, norm, k,
-    from_day, to_day, least."""
+    from_day, to_day, least, and caution, which is the same for all."""
     found = []
     if len(lists) and len(queries):
-        rows = lists["rows"].combine_chunks()
-        first, rows = rows.offsets.to_numpy(), rows.values
-        row_ids, local = np.unique(rows.field("row_id").to_numpy(), return_inverse=True)
-        norm, day, counts = np.zeros(len(row_ids)), np.zeros(len(row_ids)), rows.field("term_count").to_numpy()
-        norm[local] = rows.field("norm").to_numpy()
-        day[local] = rows.field("day").cast(pa.int32()).cast(pa.float64()).to_numpy(zero_copy_only=False)
-        # A row has a term once, so each list has different rows.
-        places = {term: (local[a:b], counts[a:b]) for term, a, b in zip(lists["term"].to_pylist(), first.tolist(), first[1:].tolist())}
-        gone = places.pop(None, (local[:0],))[0]
+        block, caution = _open_block(lists), queries["caution"][0].as_py()
+        score_rows = _all_rows(block) if caution is None else _likely_rows(block, caution)
         for query in queries.to_pylist():
-            dot = np.zeros(len(row_ids), np.int32)
-            for term, count in zip(query["terms"], query["counts"]):
-                if term in places:
-                    at, times = places[term]
-                    dot[at] += times * np.int32(count) if count > 1 else times
-            dot[gone] = 0
-            cand = np.flatnonzero(dot)
-            if query["from_day"] is not None:
-                cand = cand[day[cand] >= query["from_day"]]
-            if query["to_day"] is not None:
-                cand = cand[day[cand] <= query["to_day"]]
-            score = dot[cand] / (query["norm"] * norm[cand])
+            cand, score = score_rows(query)
             if query["least"] > 0:
                 cand, score = cand[score >= query["least"]], score[score >= query["least"]]
-            cand, score = _top_k(cand, score, row_ids, query["k"])
+            cand, score = _top_k(cand, score, block.row_ids, query["k"])
             if cand.size:
-                found.append((np.full(cand.size, query["request_id"]), row_ids[cand], score))
+                found.append((np.full(cand.size, query["request_id"]), block.row_ids[cand], score))
     segment = lists["segment"][0].as_py() if len(lists) else 0
     requests, rows, scores = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     return pa.table({"request_id": requests, "segment": np.full(len(rows), segment, np.int32), "row_id": rows, "score": scores})
@@ -207,7 +288,7 @@ def _score_pairs(lists: DataFrame, removed: DataFrame | None, pairs: DataFrame,
     return copies.cogroup(pairs).applyInArrow(_score_block, _HITS)
 
 
-def search_batch(lists: DataFrame, removed: DataFrame | None, requests: DataFrame) -> DataFrame:
+def search_batch(lists: DataFrame, removed: DataFrame | None, requests: DataFrame, caution: float | None = None) -> DataFrame:
     """The k best rows of each segment for a table of requests, exactly, as
     request_id, segment, row_id, score and k.
 
@@ -217,13 +298,16 @@ def search_batch(lists: DataFrame, removed: DataFrame | None, requests: DataFram
     Each query first reads the block that promises most. Its k-th score there
     is one that a hit must reach, so of the other blocks only those are read
     whose bound does.
+
+    With ``caution``, from 0 to 1, rows and blocks count as out of reach when
+    ``caution`` times their bound is. Scores stay exact, but hits can be missed.
     """
     spark = lists.sparkSession
     days = [F.datediff(name, F.lit("1970-01-01")) if name in requests.columns else F.lit(None).cast("int") for name in ("date_from", "date_to")]
     asked = checkpointed(requests.where("k > 0").select("request_id", "query", F.col("k").cast("bigint").alias("k"), days[0].alias("from_day"), days[1].alias("to_day")))
     vectors = query_vectors(asked).groupBy("request_id").agg(
         F.collect_list("term").alias("terms"), F.collect_list("qcount").alias("counts"), F.max("qnorm").alias("norm"))
-    queries = checkpointed(vectors.join(asked.drop("query"), "request_id"))
+    queries = checkpointed(vectors.join(asked.drop("query"), "request_id").withColumn("caution", F.lit(caution).cast("double")))
     tasks = max(spark.sparkContext.defaultParallelism, queries.count() // QUERIES_PER_TASK)
     most = (F.sum(F.col("share") * F.col("count")) / F.first("norm") * SLACK).alias("most")
     wanted = queries.select("request_id", "norm", F.explode(F.arrays_zip("terms", "counts")).alias("t")).select(
@@ -234,7 +318,7 @@ def search_batch(lists: DataFrame, removed: DataFrame | None, requests: DataFram
     first = checkpointed(_score_pairs(lists, removed, queries.join(best, "request_id").withColumn("least", F.lit(0.0)), tasks))
     reached = first.groupBy("request_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
     queries = queries.join(reached, "request_id", "left").withColumn("least", F.when(F.col("n") >= F.col("k"), F.col("kth")).otherwise(0.0)).drop("n", "kth")
-    others = promised.join(best, ["request_id", "segment", "block"], "left_anti").join(queries, "request_id").where("most >= least").drop("most")
+    others = promised.join(best, ["request_id", "segment", "block"], "left_anti").join(queries, "request_id").where(F.col("most") * (1.0 if caution is None else caution) >= F.col("least")).drop("most")
     hits = first if others.isEmpty() else first.union(_score_pairs(lists, removed, others, tasks))
     hits = hits.join(queries.select("request_id", "k"), "request_id")
     return top_k_per_group(hits, ["request_id", "segment"], [F.col("score").desc(), F.col("row_id").asc()], F.col("k")).drop("rank")
