@@ -1,9 +1,12 @@
 import datetime as dt
+import math
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pytest
 
+from tidemark.functions.dates import as_date, period_predicate
 from tidemark.plans import analyst as jobs
 from tidemark.semantic.model import load_model
 from tests.oracle import duckdb_result
@@ -92,3 +95,49 @@ def test_question_terms_and_matching(spark, tables_dir):
 def test_verified_queries_run(spark, tables_dir):
     out = jobs.run_verified_queries(spark, tables_dir).collect()
     assert {r["name"] for r in out} >= {"monthly_average_close", "shares_traded_past_month"}
+
+
+def test_questions_get_the_right_values(spark, sf001):
+    """Questions made up for the test, with answers from the clean prices."""
+    clean = jobs.load_clean_prices(spark, sf001)
+    rows = [r for r in clean.select("ticker", "date", "close_price", "volume").collect() if r["close_price"] is not None]
+    ticker, day = min(r["ticker"] for r in rows), dt.datetime(2026, 11, 15, 12)
+    asked = [(1, day, f"What was the highest closing price of {ticker} this year?"), (2, day, f"record close for {ticker.lower()}, past month"),
+             (3, day, "Average close by symbol for the past year"), (4, day, "Tell me about the weather")]
+    questions = spark.createDataFrame(asked, "request_id long, requested_at timestamp, question string")
+    requests = jobs.E.questions_as_requests(load_model(), questions, clean.select("ticker"))
+    found = {(r["request_id"], r["ticker"], r["metric"]): r["value"] for r in jobs.E.answer_metric_requests(requests, clean).collect()}
+
+    def closes(name, start):
+        return [r["close_price"] for r in rows if r["ticker"] == name and r["date"] >= start]
+
+    expected = {(1, None, "max_close_price"): _r2(max(closes(ticker, dt.date(2026, 1, 1)))),
+                (2, None, "max_close_price"): _r2(max(closes(ticker, dt.date(2026, 10, 16))))}
+    for name in {r["ticker"] for r in rows}:
+        if last_year := closes(name, dt.date(2025, 11, 15)):
+            expected[3, name, "avg_close_price"] = _r2(sum(last_year) / len(last_year))
+    assert found == pytest.approx(expected)
+
+
+def test_nearest_verified_question(spark):
+    """Made-up questions against every stored one, by cosine."""
+    stored = [("a", "average close by month"), ("b", "total volume last month"), ("c", "average close by month"), ("d", None)]
+    asked = [(1, "Average CLOSE?"), (2, "volume, volume by month"), (3, "weather"), (4, "")]
+
+    def cosine(x, y):
+        x, y = (Counter("".join(c if c.isalnum() else " " for c in (t or "").lower()).split()) for t in (x, y))
+        size = math.sqrt(sum(n * n for n in x.values()) * sum(n * n for n in y.values()))
+        return sum(n * y[t] for t, n in x.items()) / size if size else 0
+
+    expected = {}
+    for request_id, question in asked:
+        score, name = min((-cosine(question, text), name) for name, text in stored)
+        expected[request_id] = (name if score else None, pytest.approx(-score))
+    found = jobs.E.match_verified(spark.createDataFrame(asked, "request_id long, question string"), spark.createDataFrame(stored, "name string, question string"))
+    assert {r["request_id"]: (r["name"], r["score"]) for r in found.collect()} == expected
+
+
+def test_last_month_is_a_calendar_month(spark):
+    days = [(dt.date(2025, 11, 30),), (dt.date(2025, 12, 1),), (dt.date(2025, 12, 31),), (dt.date(2026, 1, 1),), (None,)]
+    kept = spark.createDataFrame(days, "day date").where(period_predicate("day", "last_month", as_date("2026-01-31")))
+    assert [r["day"] for r in kept.orderBy("day").collect()] == [dt.date(2025, 12, 1), dt.date(2025, 12, 31)]
