@@ -75,6 +75,16 @@ def test_words_of_documents(spark):
     assert spelling.spelling_variants(documents.limit(0)).count() == 0
 
 
+def test_words_with_a_letter_twice(spark):
+    """Every letter once takes the place of another that occurs already."""
+    letters = "abcdefghijklmnopqrstuvwxyzéøß"
+    counts = {word: 2 + 40 * (len(set(word)) == len(word)) for one in letters for other in letters if one < other
+              for word in (f"{one}{other}", f"{one}{one}", f"{other}{other}", f"{one}{other}{one}", f"{one}{one}{one}")}
+    counts = {f"wooden{word}": n for word, n in counts.items()}
+    words = spark.createDataFrame(list(counts.items()), "word string, n long")
+    assert {tuple(row) for row in spelling.usual_forms(words).collect()} == expected(counts)
+
+
 def test_marks_differ_by_two_bits_at_most():
     words = spelling.letter_bytes(pa.array(["letters", "lettres", "letter", "lexters"]))
     marks = spelling.letter_marks(words).tolist()

@@ -194,6 +194,7 @@ def _near_in_box(words: list[bytes], marks: np.ndarray, role: np.ndarray) -> tup
     if not len(inside):
         return inside, inside
     held = np.array([words[i] for i in inside])
+    marks = marks.view(np.uint64)  # of a negative number, numpy counts the bits of its absolute value
     found = [(inside[:0], inside[:0])]
     for kind in (INSIDE, VISITS, SHORTER):
         looking = np.flatnonzero(role == kind)
