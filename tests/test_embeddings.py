@@ -1,5 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
+from tidemark.operators import embeddings as EM
 from tidemark.plans import embeddings as jobs
 
 
@@ -70,3 +72,21 @@ def test_kmeans_is_a_fixed_point(spark, tables_dir):
         own = np.linalg.norm(u - cents[out[i]])
         best = min(np.linalg.norm(u - c) for c in cents.values())
         assert own <= best * (1 + 1e-6) + 1e-12
+
+
+def test_large_blocks_are_compared_in_strips(monkeypatch):
+    """Made-up vectors, many of them equal: memory follows the strip, not the
+    product of both sides, and ties go to the smaller id."""
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-1, 2, (300, 4)).astype(float) + 3
+    table = pa.table({"vec_id": rng.permutation(300), "v": list(vectors), "norm": np.linalg.norm(vectors, axis=1)})
+    whole = EM._top_pairs(table, table, 10)
+    sizes, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda a, *rest, **named: (sizes.append(a.size), partition(a, *rest, **named))[1])
+    monkeypatch.setattr(EM, "COMPARED_AT_ONCE", 3_000)
+    strips = EM._top_pairs(table, table, 10)
+    assert max(sizes) <= 3_000 and len(strips) == 3_000
+    assert strips["vec_id"].equals(whole["vec_id"]) and np.allclose(strips["score"], whole["score"])
+    for mine in (strips.slice(i, 10) for i in range(0, 3_000, 10)):
+        order = [(-round(score, 9), other) for score, other in zip(mine["score"].to_pylist(), mine["neighbor_id"].to_pylist())]
+        assert [x for x, _ in order] == sorted(x for x, _ in order)

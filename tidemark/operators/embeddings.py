@@ -9,19 +9,19 @@ local top-k leaves the task. A window over the union keeps the global top-k.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .common import top_k_per_group
 
 DIM = 64
-_PAIR_SCHEMA = T.StructType([T.StructField("vec_id", T.LongType()),
-                             T.StructField("neighbor_id", T.LongType()),
-                             T.StructField("score", T.DoubleType())])
+#: A task compares about this many vectors with as many others at most.
+MOST_VECTORS = 50_000
+#: Scores held at once.
+COMPARED_AT_ONCE = 1 << 22
 
 
 def valid_vectors(emb: DataFrame, dim: int = DIM) -> DataFrame:
@@ -36,49 +36,50 @@ def valid_vectors(emb: DataFrame, dim: int = DIM) -> DataFrame:
                .where(F.col("norm") > 0))
 
 
-def _ids(n: int) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))
-
-
-def _top_pairs(key, left: pd.DataFrame, right: pd.DataFrame, k: int) -> pd.DataFrame:
-    if left.empty or right.empty:
-        return pd.DataFrame({"vec_id": [], "neighbor_id": [], "score": []})
-    a = np.stack(left["v"].to_numpy()).astype(float)
-    b = np.stack(right["v"].to_numpy()).astype(float)
-    an = left["norm"].to_numpy(dtype=float)
-    bn = right["norm"].to_numpy(dtype=float)
-    aid = left["vec_id"].to_numpy(dtype=np.int64)
-    bid = right["vec_id"].to_numpy(dtype=np.int64)
-    order = np.argsort(bid, kind="stable")
-    b, bn, bid = b[order], bn[order], bid[order]
-    sims = (a @ b.T) / np.outer(an, bn)
-    sims[aid[:, None] == bid[None, :]] = -np.inf
-    kk = min(k, b.shape[0])
-    out_v, out_n, out_s = [], [], []
-    for i in range(a.shape[0]):
-        row = sims[i]
-        # a stable sort on -score keeps ascending neighbor ids among ties
-        top = np.argsort(-row, kind="stable")[:kk]
-        top = top[np.isfinite(row[top])]
-        out_v.append(np.full(top.size, aid[i]))
-        out_n.append(bid[top])
-        out_s.append(row[top])
-    return pd.DataFrame({"vec_id": np.concatenate(out_v), "neighbor_id": np.concatenate(out_n),
-                         "score": np.concatenate(out_s)})
-
-
-def _blocked_top_k(left: DataFrame, right: DataFrame, key_left: Column, key_right: Column,
-                   k: int) -> DataFrame:
-    def kernel(key, l, r):
-        return _top_pairs(key, l, r, k)
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _top_pairs(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best rows of ``right`` for each of ``left``, by cosine, then by
+    id. Compares a few rows at a time, so memory does not grow with their product."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(left) and len(right):
+        right = right.sort_by("vec_id")
+        ids, others = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
+        vectors, norms, candidates, sizes = _matrix(left["v"]), left["norm"].to_numpy(), _matrix(right["v"]).T, right["norm"].to_numpy()
+        k, step = min(k, len(others)), max(1, COMPARED_AT_ONCE // len(others))
+        for start in range(0, len(ids), step):
+            part = slice(start, start + step)
+            scores = vectors[part] @ candidates
+            scores /= np.outer(norms[part], sizes)
+            scores[ids[part, None] == others] = -np.inf
+            least = np.partition(scores, -k, axis=1)[:, -k, None]
+            at, other = np.nonzero((scores >= least) & (scores > -np.inf))
+            score = scores[at, other]
+            order = np.lexsort((-score, at))  # stable, so ids ascend among ties
+            at, other, score = at[order], other[order], score[order]
+            best = np.arange(len(at)) - np.searchsorted(at, at) < k
+            found.append((ids[part][at[best]], others[other[best]], score[best]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["vec_id", "neighbor_id", "score"])
+
+
+def _dealt(vectors: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
+    """Each vector in one of ``parts``, once for each part of the other side."""
+    return (vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+                   .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
+
+
+def _blocked_top_k(left: DataFrame, right: DataFrame, left_parts: int, right_parts: int, k: int) -> DataFrame:
+    """Compare the vectors of ``left`` and ``right`` that share a ``cell``. Each
+    part of the one side meets each part of the other in a task."""
+    key, columns = ["cell", "left", "right"], ["vec_id", "v", "norm"]
+    left = _dealt(left, "left", left_parts, "right", right_parts).select(*key, *columns)
+    right = _dealt(right, "right", right_parts, "left", left_parts).select(*key, *columns)
     # Fresh column identities on each side: both sides come from one table.
-    left = left.withColumn("blk", key_left)
-    right = right.withColumn("blk", key_right)
-    left = left.select(*[F.col(c).alias(c) for c in ("vec_id", "v", "norm", "blk")])
-    right = right.select(*[F.col(c).alias(c) for c in ("vec_id", "v", "norm", "blk")])
-    pairs = (left.groupBy("blk")
-                 .cogroup(right.groupBy("blk"))
-                 .applyInPandas(kernel, _PAIR_SCHEMA))
+    left, right = (df.select(*[F.col(name).alias(name) for name in df.columns]) for df in (left, right))
+    pairs = (left.groupBy(*key).cogroup(right.groupBy(*key))
+                 .applyInArrow(lambda a, b: _top_pairs(a, b, k), "vec_id long, neighbor_id long, score double"))
     ranked = top_k_per_group(pairs, ["vec_id"], [F.col("score").desc(), F.col("neighbor_id")], k)
     return ranked.select("vec_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score")
 
@@ -86,17 +87,13 @@ def _blocked_top_k(left: DataFrame, right: DataFrame, key_left: Column, key_righ
 def exact_neighbors(vectors: DataFrame, k: int = 10, per_block: int = 4_000) -> DataFrame:
     """Every vector's ``k`` most similar other vectors, exactly.
 
-    Queries are cut into blocks of rows; every block meets every block of
-    candidates once (``blocks`` squared tasks), so no task holds more than
-    two blocks.
+    Vectors are cut into blocks and every block meets every other once, so no
+    task holds more than two.
     """
     n = vectors.count()
     blocks = max(1, -(-n // per_block))
-    side = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    queries = vectors.withColumn("qb", side).withColumn("cb", F.explode(_ids(blocks)))
-    cands = vectors.withColumn("cb", side).withColumn("qb", F.explode(_ids(blocks)))
-    key = F.col("qb") * F.lit(blocks) + F.col("cb")
-    return _blocked_top_k(queries, cands, key, key, k)
+    vectors = vectors.withColumn("cell", F.lit(0))
+    return _blocked_top_k(vectors, vectors, blocks, blocks, k)
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -138,11 +135,12 @@ def approx_neighbors(vectors: DataFrame, k: int = 10, cells: int = 16, probes: i
                  .select("vec_id", "cell", F.aggregate(F.zip_with("u", "c", lambda a, b: a * b),
                                                        F.lit(0.0), lambda acc, x: acc + x).alias("s")))
     probe = top_k_per_group(sims, ["vec_id"], [F.col("s").desc(), F.col("cell")], min(probes, cells))
-    probe_ids = probe.select(F.col("vec_id").alias("qid"), F.col("cell").alias("blk"))
-    cell_ids = assigned.select(F.col("vec_id").alias("cid"), F.col("cluster").alias("blk"))
+    probe_ids = probe.select(F.col("vec_id").alias("qid"), "cell")
+    cell_ids = assigned.select(F.col("vec_id").alias("cid"), F.col("cluster").alias("cell"))
     queries = vectors.join(probe_ids, F.col("vec_id") == F.col("qid")).drop("qid")
     cands = vectors.join(cell_ids, F.col("vec_id") == F.col("cid")).drop("cid")
-    return _blocked_top_k(queries, cands, F.col("blk"), F.col("blk"), k)
+    # A cell is searched by up to all vectors and holds a few times its share of them.
+    return _blocked_top_k(queries, cands, -(-n // MOST_VECTORS), -(-4 * n // cells // MOST_VECTORS), k)
 
 
 def cluster_vectors(vectors: DataFrame, k: int = 16) -> DataFrame:
