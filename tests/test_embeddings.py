@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tidemark.operators import embeddings as EM
 from tidemark.plans import embeddings as jobs
@@ -90,3 +91,11 @@ def test_large_blocks_are_compared_in_strips(monkeypatch):
     for mine in (strips.slice(i, 10) for i in range(0, 3_000, 10)):
         order = [(-round(score, 9), other) for score, other in zip(mine["score"].to_pylist(), mine["neighbor_id"].to_pylist())]
         assert [x for x, _ in order] == sorted(x for x, _ in order)
+
+
+def test_vectors_travel_no_oftener_when_there_are_more(spark, monkeypatch):
+    dealt, parts = EM._dealt, []
+    monkeypatch.setattr(EM, "_dealt", lambda vectors, own, n, other, copies: (parts.append(copies), dealt(vectors, own, n, other, copies))[1])
+    for n in (20_000, 45_000):
+        EM.exact_neighbors(spark.range(n).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0)).alias("v"), F.lit(1.0).alias("norm")))
+    assert len(set(parts)) == 1

@@ -8,6 +8,8 @@ local top-k leaves the task. A window over the union keeps the global top-k.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from .common import top_k_per_group
 
 DIM = 64
-#: A task compares about this many vectors with as many others at most.
+#: A task compares about this many vectors with as many others at most; fewer than the least are not worth a task.
 MOST_VECTORS = 50_000
+LEAST_VECTORS = 1_000
 #: Scores held at once.
 COMPARED_AT_ONCE = 1 << 22
 
@@ -84,14 +87,16 @@ def _blocked_top_k(left: DataFrame, right: DataFrame, left_parts: int, right_par
     return ranked.select("vec_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score")
 
 
-def exact_neighbors(vectors: DataFrame, k: int = 10, per_block: int = 4_000) -> DataFrame:
+def exact_neighbors(vectors: DataFrame, k: int = 10, per_block: int = MOST_VECTORS) -> DataFrame:
     """Every vector's ``k`` most similar other vectors, exactly.
 
     Vectors are cut into blocks and every block meets every other once, so no
-    task holds more than two.
+    task holds more than two. Each vector travels twice for each block. So
+    there are only as many blocks as keep all cores busy, or as memory asks for.
     """
     n = vectors.count()
-    blocks = max(1, -(-n // per_block))
+    busy = math.ceil(math.sqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism))
+    blocks = max(1, -(-n // per_block), min(busy, n // LEAST_VECTORS))
     vectors = vectors.withColumn("cell", F.lit(0))
     return _blocked_top_k(vectors, vectors, blocks, blocks, k)
 
