@@ -166,3 +166,11 @@ def test_blocks_without_hits_are_not_read(spark, monkeypatch, tmp_path):
     assert idx.search_batch(spark, asked).count() == 100
     # Of nine blocks, each request reads the first, and the second where short texts reach into it.
     assert sum(read) <= 2 * 20 and idx.postings(spark).select("block").distinct().count() == 9
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    rows = spark.createDataFrame([(1, "Profit, profit and LOSS"), (2, None), (3, "..."), (4, "loss")], "id long, text string")
+    found = S.term_vectors(rows, ["id"], "text")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in found.collect()} == {
+        (1, "profit", 2, math.sqrt(6)), (1, "and", 1, math.sqrt(6)), (1, "loss", 1, math.sqrt(6)), (4, "loss", 1, 1.0)}
