@@ -174,3 +174,15 @@ def test_terms_are_counted_without_a_shuffle(spark):
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     assert {tuple(row) for row in found.collect()} == {
         (1, "profit", 2, math.sqrt(6)), (1, "and", 1, math.sqrt(6)), (1, "loss", 1, math.sqrt(6)), (4, "loss", 1, 1.0)}
+
+
+def test_few_candidates_for_passages_of_common_words(spark):
+    """Made-up texts that all have the same words, in other orders."""
+    rng, words = random.Random(4), [f"w{i}" for i in range(12)]
+    texts = [" ".join(rng.sample(words, 12)) for _ in range(300)]
+    rows = spark.createDataFrame([(1, i, text) for i, text in enumerate(texts)], "segment int, row_id long, chunk_text string")
+    quotes = {i: texts[i][1:-1] for i in range(40)}
+    passages = spark.createDataFrame([(i, 5, quote) for i, quote in quotes.items()], "request_id long, k long, passage string")
+    found = {(row["request_id"], row["row_id"]) for row in jobs.passage_candidates(rows, passages).collect()}
+    assert len(found) < 3 * len(quotes)
+    assert found >= {(i, j) for i, quote in quotes.items() for j, text in enumerate(texts) if quote in text}
