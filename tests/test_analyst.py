@@ -119,6 +119,24 @@ def test_questions_get_the_right_values(spark, sf001):
     assert found == pytest.approx(expected)
 
 
+def test_requests_by_ticker_share_their_values(spark, monkeypatch):
+    """Many made-up requests about one period are looked up, not aggregated one by one."""
+    days = [(f"T{i}", dt.date(2026, month, 3), Decimal(i + month), 10 * i) for i in range(4) for month in (1, 2, 3)]
+    clean = spark.createDataFrame(days, "ticker string, date date, close_price decimal(18,4), volume long")
+    requests = spark.range(50).selectExpr("id request_id", "date'2026-03-31' as_of", "cast(null as array<string>) tickers", "array('max_close_price') metrics",
+                                          "array('year_to_date') periods", "id < 40 by_ticker", "id % 2 = 0 by_month")
+    aggregated, combine = [], jobs.E._combine
+
+    def counted(rows, keys):
+        aggregated.append(rows.count() if "request_id" in keys else 0)
+        return combine(rows, keys)
+    monkeypatch.setattr(jobs.E, "_combine", counted)
+    found = {(r["request_id"], r["ticker"], r["month"] and r["month"].month): r["value"] for r in jobs.E.answer_metric_requests(requests, clean).collect()}
+    assert sum(aggregated) == 0
+    tickers, months = lambda i: range(4) if i < 40 else [None], lambda i: (1, 2, 3) if i % 2 == 0 else [None]
+    assert found == {(i, None if t is None else f"T{t}", m): (3 if t is None else t) + (m or 3) for i in range(50) for t in tickers(i) for m in months(i)}
+
+
 def test_nearest_verified_question(spark):
     """Made-up questions against every stored one, by cosine."""
     stored = [("a", "average close by month"), ("b", "total volume last month"), ("c", "average close by month"), ("d", None)]
