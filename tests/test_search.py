@@ -168,6 +168,12 @@ def test_blocks_without_hits_are_not_read(spark, monkeypatch, tmp_path):
     assert sum(read) <= 2 * 20 and idx.postings(spark).select("block").distinct().count() == 9
 
 
+def test_copies_of_lists_do_not_grow_with_the_queries(spark):
+    for queries in (1_000, 100_000):
+        pairs = spark.range(queries).select(F.lit(1).alias("segment"), (F.col("id") % 5).cast("int").alias("block"))
+        assert sum(groups for *_, groups in S._deal(pairs, tasks=12)) <= 12 + 5
+
+
 def test_terms_are_counted_without_a_shuffle(spark):
     rows = spark.createDataFrame([(1, "Profit, profit and LOSS"), (2, None), (3, "..."), (4, "loss")], "id long, text string")
     found = S.term_vectors(rows, ["id"], "text")
