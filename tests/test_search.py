@@ -192,3 +192,18 @@ def test_few_candidates_for_passages_of_common_words(spark):
     found = {(row["request_id"], row["row_id"]) for row in jobs.passage_candidates(rows, passages).collect()}
     assert len(found) < 3 * len(quotes)
     assert found >= {(i, j) for i, quote in quotes.items() for j, text in enumerate(texts) if quote in text}
+
+
+def test_more_rows_are_listed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(S, "ROWS_PER_LISTING", 20)
+    texts = {i: " ".join(["every"] * (1 + i % 3) + [f"w{i % 7}"]) for i in range(100)} | {100: "", 101: None}
+    rows = spark.createDataFrame([(i % 2, i, text) for i, text in texts.items()], "block int, row_id long, text string")
+    lists = S.posting_lists(rows, "text", None, len(texts))
+    assert lists.rdd.getNumPartitions() == 6
+    found = {(r["block"], r["term"]): r for r in lists.collect()}
+    assert len(found) == 2 * 8
+    for (block, term), r in found.items():
+        counts = {i: Counter((text or "").split()) for i, text in texts.items() if i % 2 == block}
+        expect = {i: (c[term], math.sqrt(sum(n * n for n in c.values()))) for i, c in counts.items() if c[term]}
+        assert {x["row_id"]: (x["term_count"], x["norm"]) for x in r["rows"]} == expect
+        assert r["share"] == max(n / norm for n, norm in expect.values())
