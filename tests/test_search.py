@@ -207,3 +207,10 @@ def test_more_rows_are_listed_by_more_tasks(spark, monkeypatch):
         expect = {i: (c[term], math.sqrt(sum(n * n for n in c.values()))) for i, c in counts.items() if c[term]}
         assert {x["row_id"]: (x["term_count"], x["norm"]) for x in r["rows"]} == expect
         assert r["share"] == max(n / norm for n, norm in expect.values())
+
+
+def test_one_search_does_not_copy_the_texts(spark, tmp_path):
+    rows = spark.createDataFrame([("A", str(i), f"profit {i}", None) for i in range(30)], CHUNKS)
+    idx = IX.build_index(spark, rows, str(tmp_path), IX.FILINGS)
+    plan = idx.search(spark, "profit", 3)._jdf.queryExecution().executedPlan().toString()
+    assert "BuildLeft" in next(line for line in plan.splitlines() if "Join" in line)
