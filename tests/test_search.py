@@ -214,3 +214,22 @@ def test_one_search_does_not_copy_the_texts(spark, tmp_path):
     idx = IX.build_index(spark, rows, str(tmp_path), IX.FILINGS)
     plan = idx.search(spark, "profit", 3)._jdf.queryExecution().executedPlan().toString()
     assert "BuildLeft" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_batch_search_does_not_copy_the_texts_of_a_large_index(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(IX, "MOST_COPIED", 20, raising=False)
+    rows = spark.createDataFrame([("A", str(i), f"profit {i}", None) for i in range(30)], CHUNKS)
+    idx = IX.build_index(spark, rows, str(tmp_path), IX.FILINGS)
+    asked = spark.createDataFrame([(i, "profit", 5) for i in range(20)], "request_id long, query string, k int")
+    plan = idx.search_batch(spark, asked)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def test_scores_of_words_repeated_hundreds_of_times(spark, tmp_path):
+    """Made-up chunks and requests whose counts do not fit into one byte."""
+    rows = [("A", str(i), "gain " * i + "loss " * (i % 5), None) for i in range(1, 400, 3)]
+    requests = [(1, "gain", 7, None, None), (2, "gain gain loss", 9, None, None), (3, "loss " * 300 + "gain", 200, None, None)]
+    idx = IX.build_index(spark, spark.createDataFrame(rows, CHUNKS), str(tmp_path), IX.FILINGS)
+    asked = spark.createDataFrame(requests, "request_id long, query string, k int, date_from date, date_to date")
+    found = {(r["request_id"], r["rank"], (r["document_name"], r["chunk_id"])) for r in idx.search_batch(spark, asked).collect()}
+    assert found == best_chunks(rows, requests)
